@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import checks
 from ledgerloom.operators import trial_balance as tb
-from ledgerloom.plans.common import ledger_journal, tables, warn_if_empty
+from ledgerloom.plans.common import JOURNAL_SQL, ledger_journal, tables, warn_if_empty
 from ledgerloom.sources.schemas import PERIOD_COLUMNS
 
 FISCAL_YEAR = 2024
@@ -212,12 +212,6 @@ SELECT company, account, fiscal_year, period, movement,
 FROM m
 """
 
-JOURNAL_SQL = """
-SELECT l.*, h.doc_type, h.posting_date, h.period, h.entered_at, h.reversal_of, h.header_text
-FROM (SELECT DISTINCT * FROM journal_lines) l
-JOIN (SELECT DISTINCT * FROM journal_headers) h USING (company, fiscal_year, doc_no)
-"""
-
 CHART_TRIAL_BALANCE_SQL = f"""
 WITH j AS ({JOURNAL_SQL}),
 tot AS (

@@ -65,3 +65,29 @@ def warn_if_empty(df: DataFrame, what: str) -> DataFrame:
     if df.isEmpty():
         log.warning("%s: the selection returned no rows", what)
     return df
+
+
+# The journal in SQL: distinct lines joined to distinct headers.
+JOURNAL_SQL = """
+SELECT l.*, h.doc_type, h.posting_date, h.period, h.entered_at, h.reversal_of, h.header_text
+FROM (SELECT DISTINCT * FROM journal_lines) l
+JOIN (SELECT DISTINCT * FROM journal_headers) h USING (company, fiscal_year, doc_no)
+"""
+
+# Signed amount in SQL: debits positive, credits negative, other indicators 0.
+SIGNED_SQL = "CASE WHEN dc = 'S' THEN amount WHEN dc = 'H' THEN -amount ELSE 0 END"
+DEBIT_SQL = "CASE WHEN dc = 'S' THEN amount ELSE 0 END"
+CREDIT_SQL = "CASE WHEN dc = 'H' THEN amount ELSE 0 END"
+
+
+def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> None:
+    """Overwrite the dataset at ``path``; a rerun replaces it instead of adding to it."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def read_back(spark: SparkSession, path: str, schema, columns) -> DataFrame:
+    """Read a written dataset with its declared schema, columns in the given order."""
+    return spark.read.schema(schema).parquet(path).select(*columns)
