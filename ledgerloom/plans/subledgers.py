@@ -129,7 +129,7 @@ def grir_clearing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.grir_clearing(t.goods_movements, t.invoice_lines, t.invoice_headers)
 
 
-def _ic_journal(t) -> DataFrame:
+def ic_journal(t) -> DataFrame:
     return ledger_journal(
         t, line_cols=("account", "dc", "amount", "trading_partner"), header_cols=("posting_date",)
     )
@@ -137,14 +137,14 @@ def _ic_journal(t) -> DataFrame:
 
 def intercompany_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercompany debit, credit and net per company, partner and account."""
-    return reconcile.intercompany_balances(_ic_journal(tables(spark, data_dir)), IC_START, IC_END)
+    return reconcile.intercompany_balances(ic_journal(tables(spark, data_dir)), IC_START, IC_END)
 
 
 def intercompany_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercompany nets paired per unordered company pair, with the residual."""
     t = tables(spark, data_dir)
     return reconcile.intercompany_match(
-        _ic_journal(t), t.dimension("companies"), t.dimension("accounts"), IC_START, IC_END
+        ic_journal(t), t.dimension("companies"), t.dimension("accounts"), IC_START, IC_END
     )
 
 
