@@ -73,7 +73,7 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = tables(spark, data_dir)
     opening = carry_forward_of(t).withColumn("record_type", F.lit("0"))
-    path = output_path(spark, "carry_forward", "period_balances")
+    path = output_path(spark, "carry_forward", "period_balances", data_dir)
     written = write_period_balances(spark, opening, path, ["fiscal_year", "company"])
     return written.select("company", "fiscal_year", "account", "period", "amount")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import uuid
@@ -37,8 +38,17 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint, "ledgerloom")
 
 
-def output_path(spark: SparkSession, job: str, dataset: str) -> str:
-    return os.path.join(output_root(spark), job, dataset)
+def output_path(spark: SparkSession, job: str, dataset: str, source: str | None = None) -> str:
+    """``<root>/<job>[/<source token>]/<dataset>``.
+
+    The token names the input folder, so one job run over two sources keeps
+    two sets of outputs, while a rerun over the same source replaces its own.
+    """
+    parts = [output_root(spark), job]
+    if source is not None:
+        parts.append("src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+    parts.append(dataset)
+    return os.path.join(*parts)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -32,8 +32,8 @@ def period_lock_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = tables(spark, data_dir)
     checked = checks.period_lock(t.journal_headers, t.dimension("companies"))
-    accepted = output_path(spark, "period_lock_check", "accepted")
-    rejected = output_path(spark, "period_lock_check", "rejected")
+    accepted = output_path(spark, "period_lock_check", "accepted", data_dir)
+    rejected = output_path(spark, "period_lock_check", "rejected", data_dir)
     write_table(checked.where(F.col("status") == "accepted"), accepted)
     write_table(checked.where(F.col("status") == "rejected"), rejected)
     return spark.read.parquet(accepted).unionByName(spark.read.parquet(rejected))

@@ -43,7 +43,7 @@ def write_period_balances(spark: SparkSession, balances: DataFrame, path: str, p
 def post_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the journal to actual period balances, stored by fiscal year and company."""
     t = tables(spark, data_dir)
-    path = output_path(spark, "post_to_ledger", "period_balances")
+    path = output_path(spark, "post_to_ledger", "period_balances", data_dir)
     return write_period_balances(spark, posted_balances(t), path, ["fiscal_year", "company"])
 
 
@@ -56,7 +56,7 @@ def post_to_ledger_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def gl_balances_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the wide balance extract into long balances, stored by fiscal year."""
     t = tables(spark, data_dir)
-    path = output_path(spark, "gl_balances_load", "period_balances")
+    path = output_path(spark, "gl_balances_load", "period_balances", data_dir)
     return write_period_balances(spark, ledger.load_gl_balances(t.gl_balances), path, ["fiscal_year"])
 
 

@@ -36,10 +36,10 @@ def _depreciation_run(spark: SparkSession, data_dir: str, area: str, job: str) -
     charges = assets.depreciation_run(
         t.assets, t.dimension("companies"), area, RUN_FIRST_MONTH, RUN_LAST_MONTH
     )
-    path = output_path(spark, job, "charges")
+    path = output_path(spark, job, "charges", data_dir)
     write_table(charges, path)
     written = spark.read.parquet(path)
-    write_table(assets.depreciation_entries(written, 2025, KEY_DATE), output_path(spark, job, "entries"))
+    write_table(assets.depreciation_entries(written, 2025, KEY_DATE), output_path(spark, job, "entries", data_dir))
     return written
 
 
