@@ -46,14 +46,15 @@ def period_validation(headers: DataFrame, companies: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("error").isNull())
 
 
-def period_lock(headers: DataFrame, companies: DataFrame) -> DataFrame:
+def period_lock(headers: DataFrame, companies: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Accept or reject documents by their company's open posting windows.
 
     Each company row carries its windows as a list; the check is an ``exists``
     over that list, evaluated in the task that holds the document, so there is
-    no range join and no fan-out.
+    no range join and no fan-out. ``deduplicate=False`` takes headers that are
+    already distinct (e.g. a de-duplicated stream).
     """
-    h = distinct_headers(headers, ["period"])
+    h = distinct_headers(headers, ["period"]) if deduplicate else headers.select(*DOC_KEY, "period")
     marked = h.join(_known_marker(companies, "posting_windows"), "company", "left")
     key = period_key("fiscal_year", "period")
     open_window = F.exists(
