@@ -50,8 +50,15 @@ def _tb(spark, data_dir, period=12, **kw) -> DataFrame:
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trial balance at period 12 of every company, all record types."""
-    return warn_if_empty(_tb(spark, data_dir), "trial balance")
+    """Trial balance at period 12 of every company, all record types.
+
+    An empty selection (no balance rows of the year for a known company) is
+    reported as a warning; the check stops at the first matching row.
+    """
+    t = tables(spark, data_dir)
+    selection = t.gl_balances.select("company", "fiscal_year").where(F.col("fiscal_year") == FISCAL_YEAR)
+    warn_if_empty(selection.join(t.dimension("companies").select("company"), "company", "left_semi"), "trial balance")
+    return _tb(spark, data_dir)
 
 
 def trial_balance_special_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,15 @@ def journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     quarantine = output_path(spark, "journal_ingest", "quarantine", data_dir)
     accepted = output_path(spark, "journal_ingest", "ledger_lines", data_dir)
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine)
-    good = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
-    write_table(good.sortWithinPartitions("company", "fiscal_year"), accepted, ["company", "fiscal_year"])
+    # Both outputs read the validated lines; keep them for the second write (a
+    # lost block is recomputed from the lineage).
+    checked = checked.persist()
+    try:
+        write_table(checked.where(F.col("reason").isNotNull()), quarantine)
+        good = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
+        write_table(good.sortWithinPartitions("company", "fiscal_year"), accepted, ["company", "fiscal_year"])
+    finally:
+        checked.unpersist()
     return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
 
 

@@ -38,15 +38,22 @@ def read_table(
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unmarked, so the join falls back to a shuffle (sort-merge) join.
+    Larger inputs are returned unmarked, so the join falls back to a shuffle
+    (sort-merge) join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if within_rows(df, max_rows) else df
+
+
+# Size checks already made in this process, by (session, dataset path, limit).
+_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
 
 
 class LedgerTables:
@@ -70,11 +77,18 @@ class LedgerTables:
         return self._frames[name]
 
     def dimension(self, name: str) -> DataFrame:
-        """A fixed-size master table, broadcast after its size has been checked."""
+        """A fixed-size master table, broadcast after its size has been checked.
+
+        The check runs once per session and dataset; master tables of bounded
+        size are not expected to outgrow their limit between two jobs.
+        """
         if name not in self._dimensions:
-            self._dimensions[name] = checked_broadcast(
-                self.table(name), schemas.FIXED_SIZE[name]
-            )
+            limit = schemas.FIXED_SIZE[name]
+            key = (self.spark.sparkContext.applicationId, self.path(name), limit)
+            if key not in _SIZE_CHECKS:
+                _SIZE_CHECKS[key] = within_rows(self.table(name), limit)
+            df = self.table(name)
+            self._dimensions[name] = F.broadcast(df) if _SIZE_CHECKS[key] else df
         return self._dimensions[name]
 
     def __getattr__(self, name: str) -> DataFrame:
