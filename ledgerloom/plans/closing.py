@@ -79,15 +79,24 @@ def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening, movement and closing per company, year and account through 2025."""
+    """Opening, movement and closing per company, year and account through 2025.
+
+    One aggregate of the journal per company, year and account gives both the
+    movements (lines of periods 1..16) and each company's first year (any
+    line); the plan shares that aggregate's shuffle between the two uses.
+    """
     t = tables(spark, data_dir)
-    j = ledger_journal(t, header_cols=("period",)).where(F.col("period").between(1, 16))
-    yearly = close.account_balances(
-        j, t.dimension("companies"), t.dimension("accounts"), ("company", "fiscal_year", "account")
+    companies, accounts = t.dimension("companies"), t.dimension("accounts")
+    j = dims.known_companies(ledger_journal(t, header_cols=("period",)), companies)
+    in_range = F.col("period").between(1, 16)
+    per_year = j.groupBy("company", "fiscal_year", "account").agg(
+        F.sum(F.when(in_range, signed())).alias("balance"),
+        F.count_if(in_range).alias("_lines"),
+    )
+    first = per_year.groupBy("company").agg(F.min("fiscal_year").alias("first_year"))
+    yearly = dims.with_account_attributes(
+        per_year.where(F.col("_lines") > 0).drop("_lines"), companies, accounts, ("fs_group",)
     )
-    first = dims.known_companies(ledger_journal(t, header_cols=()), t.dimension("companies")).groupBy(
-        "company"
-    ).agg(F.min("fiscal_year").alias("first_year"))
     return close.balance_roll_forward(yearly, first, ROLL_THROUGH, RETAINED_EARNINGS)
 
 

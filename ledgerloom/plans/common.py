@@ -91,7 +91,15 @@ CREDIT_SQL = "CASE WHEN dc = 'H' THEN amount ELSE 0 END"
 
 
 def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet") -> None:
-    """Overwrite the dataset at ``path``; a rerun replaces it instead of adding to it."""
+    """Overwrite the dataset at ``path``; a rerun replaces it instead of adding to it.
+
+    A partitioned write is preceded by a rebalance on the partition columns:
+    adaptive execution clusters each partition value into few tasks (few files
+    per folder) and splits a value that holds a large share of the rows (a hot
+    company) over several tasks instead of writing it from one.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -30,13 +30,8 @@ def posted_balances(t) -> DataFrame:
 
 
 def write_period_balances(spark: SparkSession, balances: DataFrame, path: str, partition_by) -> DataFrame:
-    """Write long balances, one folder per partition value, and read them back.
-
-    Balances are aggregates (accounts x periods per company and year), so
-    clustering them by the partition columns before the write gives one file per
-    partition without skewing any task.
-    """
-    write_table(balances.repartition(*partition_by), path, partition_by)
+    """Write long balances, one folder per partition value, and read them back."""
+    write_table(balances, path, partition_by)
     return read_back(spark, path, PERIOD_BALANCES, BALANCE_COLUMNS)
 
 

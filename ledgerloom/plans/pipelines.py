@@ -56,7 +56,7 @@ def journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         write_table(checked.where(F.col("reason").isNotNull()), quarantine)
         good = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
-        write_table(good.sortWithinPartitions("company", "fiscal_year"), accepted, ["company", "fiscal_year"])
+        write_table(good, accepted, ["company", "fiscal_year"])
     finally:
         checked.unpersist()
     return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
@@ -154,7 +154,7 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ledger = posted.unionByName(opening.select(*posted.columns))
     path = out("period_balances")
-    write_table(ledger.repartition("fiscal_year", "company"), path, ["fiscal_year", "company"])
+    write_table(ledger, path, ["fiscal_year", "company"])
     stored = read_back(spark, path, PERIOD_BALANCES, ["company", "fiscal_year", "account", "record_type", "period", "amount"])
     return stored.where((F.col("fiscal_year") == CLOSING_YEAR + 1) & (F.col("period") == 0)).select(
         "company", "fiscal_year", "account", "period", "amount"
