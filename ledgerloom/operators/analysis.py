@@ -1,9 +1,10 @@
 """Analytical reports over the journal and the stored balances.
 
 Running balances and period-over-period comparisons are computed on
-aggregates (per day or per period) wherever possible; only the line-item
-listing needs a window over lines, and that window is cut at day boundaries so
-a heavily used account is split into one window partition per posting day.
+aggregates (per day or per period) wherever possible. The line-item listing
+needs a running sum over lines; it is computed as a distributed scan over
+range-partitioned chunks, so a heavily used account (or posting day) is spread
+over many tasks instead of forming one window partition.
 """
 
 from __future__ import annotations
@@ -33,31 +34,70 @@ def _zero():
     return F.lit(Decimal("0.00"))
 
 
+def running_sum(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` per ``group`` in ``order`` (inclusive).
+
+    ``group + order`` must identify a row. A window partitioned by ``group``
+    alone would put a hot group in one task, so the sum is a scan in three
+    steps:
+
+    1. Rows are range-partitioned on ``group + order``; sampling places the
+       boundaries, so a group holding a large share of the rows is cut into
+       many ordered chunks of similar size.
+    2. A window per (chunk, group) gives each row its running sum inside its
+       chunk; no window partition is larger than a chunk.
+    3. Per (group, chunk) totals, at most one row per group and chunk, give
+       each chunk the sum of the earlier chunks of its group as an offset.
+
+    Steps 2 and 3 both read the chunked rows, so those are written once to
+    the session's checkpoint folder: both steps then see the same chunk of
+    every row, also when tasks are rerun after an executor is lost (a second
+    range partitioning could place its boundaries differently).
+    """
+    keys = [*group, *order]
+    chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(chunks, *keys)
+        .withColumn("_chunk", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_chunk", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(value).over(inside))
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*group, "_chunk")
+        .agg(F.sum(value).alias("_chunk_total"))
+        .select(*group, "_chunk", F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    return local.join(offsets, [*group, "_chunk"]).withColumn(
+        name, F.col("_offset") + F.col("_local")
+    ).drop("_chunk", "_local", "_offset")
+
+
 def gl_line_items(journal: DataFrame, accounts: list[str], start: dt.date, end: dt.date) -> DataFrame:
     """Line items of chosen accounts in a date range with the running account balance.
 
     Lines of a (company, account) are ordered by posting date, fiscal year,
     document and line. The balance counts every earlier line since the journal
-    begins: the sum of all earlier posting days comes from a running sum over
-    per-day totals, and the position within the day from a window over that
-    day's lines only.
+    begins: the total of the lines posted before ``start`` (an aggregate) plus
+    the running sum over the lines in the range (a distributed scan, see
+    :func:`running_sum`).
     """
     lines = journal.where(F.col("account").isin(*accounts) & valid_dc()).withColumn(
         "signed_amount", total(signed())
     )
-    days = lines.groupBy("company", "account", "posting_date").agg(F.sum("signed_amount").alias("_day"))
-    before = Window.partitionBy("company", "account").orderBy("posting_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    days = days.select(
-        "company", "account", "posting_date", F.coalesce(F.sum("_day").over(before), _zero()).alias("_prior")
+    group = ["company", "account"]
+    prior = (
+        lines.where(F.col("posting_date") < F.lit(start))
+        .groupBy(*group)
+        .agg(F.sum("signed_amount").alias("_prior"))
     )
     in_range = lines.where(F.col("posting_date").between(F.lit(start), F.lit(end)))
-    within = Window.partitionBy("company", "account", "posting_date").orderBy(
-        "fiscal_year", "doc_no", "line_no"
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    out = in_range.join(days, ["company", "account", "posting_date"]).withColumn(
-        "running_balance", total(F.col("_prior") + F.sum("signed_amount").over(within))
+    scanned = running_sum(
+        in_range, group, ["posting_date", "fiscal_year", "doc_no", "line_no"], "signed_amount", "_in_range"
+    )
+    out = scanned.join(prior, group, "left").withColumn(
+        "running_balance", total(F.coalesce(F.col("_prior"), _zero()) + F.col("_in_range"))
     )
     return out.select(
         "company",
