@@ -228,3 +228,37 @@ def close_status(companies: DataFrame, exceptions: DataFrame) -> DataFrame:
         n.alias("exceptions"),
         F.when(n == 0, F.lit("completed")).otherwise(F.lit("open")).alias("status"),
     )
+
+
+def period_trial_balance(openings: DataFrame, movements: DataFrame, fiscal_year: int, periods: int = 16) -> DataFrame:
+    """Opening, debit, credit, movement and cumulative closing per account and period.
+
+    ``openings`` holds ``(company, account, opening)`` carried into the year and
+    ``movements`` ``(company, account, period, debit, credit)`` of the year.
+    Every (company, account) with either gets one row per period ``1..periods``;
+    a period without postings has zero debit and credit and repeats the
+    previous closing. The running sum runs over at most ``periods`` rows per
+    account, so no window partition grows with the number of journal lines.
+    """
+    keys = ["company", "account"]
+    pairs = openings.select(*keys).unionByName(movements.select(*keys)).distinct()
+    grid = pairs.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("period"))
+    rows = grid.join(openings, keys, "left").join(movements, [*keys, "period"], "left")
+    debit = F.coalesce(F.col("debit"), _zero())
+    credit = F.coalesce(F.col("credit"), _zero())
+    rows = rows.select(
+        *keys, "period", F.coalesce(F.col("opening"), _zero()).alias("opening"),
+        debit.alias("debit"), credit.alias("credit"), (debit - credit).alias("movement"),
+    )
+    through = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        "company",
+        F.lit(fiscal_year).cast("int").alias("fiscal_year"),
+        "account",
+        F.col("period").cast("int").alias("period"),
+        total(F.col("opening")).alias("opening"),
+        total(F.col("debit")).alias("debit"),
+        total(F.col("credit")).alias("credit"),
+        total(F.col("movement")).alias("movement"),
+        total(F.col("opening") + F.sum("movement").over(through)).alias("closing"),
+    )

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import signed, valid_dc
+from ledgerloom.functions.amounts import credit_part, debit_part, signed, sum_total, valid_dc
 from ledgerloom.operators import close, reconcile
 from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators.journal import DOC_KEY, distinct_lines
@@ -100,6 +100,39 @@ def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.balance_roll_forward(yearly, first, ROLL_THROUGH, RETAINED_EARNINGS)
 
 
+def trial_balance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, account and period 1..16 of 2025: opening, debit, credit, movement, closing.
+
+    The opening is the balance carried into 2025 by the year-by-year close
+    (profit and loss of earlier years in retained earnings); the closing of a
+    period is the opening plus the movements of periods 1 up to it, so period
+    16 closes at the roll-forward's closing. One aggregate of the journal per
+    company, year, account and period serves both the carry-forward of earlier
+    years and the movements of the year.
+    """
+    t = tables(spark, data_dir)
+    companies, accounts = t.dimension("companies"), t.dimension("accounts")
+    j = dims.known_companies(ledger_journal(t, header_cols=("period",)), companies)
+    per_period = j.groupBy("company", "fiscal_year", "account", "period").agg(
+        sum_total(debit_part()).alias("debit"), sum_total(credit_part()).alias("credit")
+    )
+    first = per_period.groupBy("company").agg(F.min("fiscal_year").alias("first_year"))
+    in_range = per_period.where(F.col("period").between(1, 16))
+    yearly = in_range.groupBy("company", "fiscal_year", "account").agg(
+        F.sum(F.col("debit") - F.col("credit")).alias("balance")
+    )
+    yearly = dims.with_account_attributes(yearly, companies, accounts, ("fs_group",))
+    openings = (
+        close.balance_roll_forward(yearly, first, STATUS_YEAR, RETAINED_EARNINGS)
+        .where(F.col("fiscal_year") == STATUS_YEAR)
+        .select("company", "account", "opening")
+    )
+    movements = in_range.where(F.col("fiscal_year") == STATUS_YEAR).select(
+        "company", "account", "period", "debit", "credit"
+    )
+    return close.period_trial_balance(openings, movements, STATUS_YEAR)
+
+
 def statements_of(t) -> DataFrame:
     return close.financial_statements(
         ledger_journal(t, header_cols=()), t.dimension("companies"), t.dimension("accounts"), CLOSING_YEAR
@@ -276,3 +309,36 @@ grid AS (
 SELECT g.company, g.item, coalesce(ex.n, 0) AS exceptions, CASE WHEN coalesce(ex.n, 0) = 0 THEN 'completed' ELSE 'open' END AS status
 FROM grid g LEFT JOIN ex USING (company, item)
 """
+
+# Opening of 2025 in closed form: everything carried out of earlier years, with
+# profit and loss carried into retained earnings; then a dense 1..16 period grid.
+TRIAL_BALANCE_BY_PERIOD_SQL = f"""
+WITH j AS ({JOURNAL_SQL}),
+k AS (SELECT * FROM j WHERE company IN (SELECT company FROM companies) AND period BETWEEN 1 AND 16),
+pp AS (
+  SELECT company, fiscal_year, account, period,
+         sum(CASE WHEN dc = 'S' THEN amount ELSE 0 END) AS debit,
+         sum(CASE WHEN dc = 'H' THEN amount ELSE 0 END) AS credit
+  FROM k GROUP BY ALL
+),
+carried AS (
+  SELECT pp.company,
+         CASE WHEN ca.fs_group IN ('Revenue', 'Expenses') THEN '{RETAINED_EARNINGS}' ELSE pp.account END AS account,
+         sum(debit - credit) AS amount
+  FROM pp LEFT JOIN {_ACCOUNTS_OF_COMPANY} ca USING (company, account)
+  WHERE pp.fiscal_year < {STATUS_YEAR} GROUP BY ALL
+),
+opening AS (SELECT company, account, sum(amount) AS opening FROM carried GROUP BY ALL HAVING sum(amount) <> 0),
+moves AS (SELECT company, account, period, debit, credit FROM pp WHERE fiscal_year = {STATUS_YEAR}),
+pairs AS (SELECT company, account FROM opening UNION SELECT company, account FROM moves),
+grid AS (SELECT company, account, p.period FROM pairs, range(1, 17) p(period)),
+r AS (
+  SELECT g.company, g.account, g.period, coalesce(o.opening, 0) AS opening,
+         coalesce(m.debit, 0) AS debit, coalesce(m.credit, 0) AS credit
+  FROM grid g LEFT JOIN opening o USING (company, account)
+  LEFT JOIN moves m ON m.company = g.company AND m.account = g.account AND m.period = g.period
+)
+SELECT company, {STATUS_YEAR} AS fiscal_year, account, period, opening, debit, credit, debit - credit AS movement,
+       opening + sum(debit - credit) OVER (PARTITION BY company, account ORDER BY period) AS closing
+FROM r
+"""

@@ -8,6 +8,7 @@ JOBS = [
     (c.close_profit_and_loss, c.CLOSE_PROFIT_AND_LOSS_SQL),
     (c.apply_entries, c.APPLY_ENTRIES_SQL),
     (c.carry_forward, c.CARRY_FORWARD_SQL),
+    (c.trial_balance_by_period, c.TRIAL_BALANCE_BY_PERIOD_SQL),
     (c.financial_statements, c.FINANCIAL_STATEMENTS_SQL),
     (c.group_financial_statements, c.GROUP_FINANCIAL_STATEMENTS_SQL),
     (c.close_status, c.CLOSE_STATUS_SQL),
@@ -31,3 +32,27 @@ JOBS = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_period_trial_balance_closes_at_roll_forward(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = c.trial_balance_by_period(spark, data_dir).collect()
+    roll = {
+        (r.company, r.account): (r.opening, r.closing)
+        for r in c.balance_roll_forward(spark, data_dir).collect()
+        if r.fiscal_year == c.STATUS_YEAR
+    }
+    last = {(r.company, r.account): (r.opening, r.closing) for r in rows if r.period == 16}
+    assert last == roll
+    # Sixteen periods per account, and each closing is the previous one plus the movement.
+    by_account = {}
+    for r in rows:
+        by_account.setdefault((r.company, r.account), []).append(r)
+    for periods in by_account.values():
+        periods.sort(key=lambda r: r.period)
+        assert [r.period for r in periods] == list(range(1, 17))
+        balance = periods[0].opening
+        for r in periods:
+            balance += r.debit - r.credit
+            assert r.closing == balance
