@@ -163,6 +163,28 @@ STATEMENT_COLUMNS = [
 ]
 
 
+def _statement_parts(fiscal_year: int, keep=None) -> dict:
+    """Per statement line, the balance it takes in natural sign (null when it takes none).
+
+    Rows are ``(fiscal_year, fs_group, balance)`` of years up to ``fiscal_year``;
+    ``keep`` optionally restricts the rows that count.
+    """
+    g = F.col("fs_group")
+    b = F.col("balance")
+    current = F.col("fiscal_year") == fiscal_year
+    rules = {
+        "assets": (g == "Assets", b),
+        "liabilities": (g == "Liabilities", -b),
+        "equity": ((g == "Equity") | (g.isin(*PROFIT_AND_LOSS) & ~current), -b),
+        "revenue": ((g == "Revenue") & current, -b),
+        "expenses": ((g == "Expenses") & current, b),
+    }
+    return {c: F.when(cond if keep is None else cond & keep, value) for c, (cond, value) in rules.items()}
+
+
+STATEMENT_LINES = ["assets", "liabilities", "equity", "revenue", "expenses"]
+
+
 def financial_statements(
     journal: DataFrame, companies: DataFrame, accounts: DataFrame, fiscal_year: int
 ) -> DataFrame:
@@ -174,26 +196,77 @@ def financial_statements(
     """
     j = journal.where(F.col("fiscal_year") <= fiscal_year)
     bal = account_balances(j, companies, accounts, ("company", "fiscal_year", "account"))
-    g = F.col("fs_group")
-    current = F.col("fiscal_year") == fiscal_year
-    b = F.col("balance")
-    sums = bal.groupBy("company").agg(
-        sum_total(F.when(g == "Assets", b)).alias("assets"),
-        sum_total(F.when(g == "Liabilities", -b)).alias("liabilities"),
-        sum_total(F.when((g == "Equity") | (g.isin(*PROFIT_AND_LOSS) & ~current), -b)).alias("equity"),
-        sum_total(F.when((g == "Revenue") & current, -b)).alias("revenue"),
-        sum_total(F.when((g == "Expenses") & current, b)).alias("expenses"),
-    )
+    parts = _statement_parts(fiscal_year)
+    sums = bal.groupBy("company").agg(*[sum_total(parts[c]).alias(c) for c in STATEMENT_LINES])
     out = dims.company_settings(companies, "currency").join(sums, "company", "left")
     z = _zero()
-    cols = {c: F.coalesce(F.col(c), z) for c in ["assets", "liabilities", "equity", "revenue", "expenses"]}
+    cols = {c: F.coalesce(F.col(c), z) for c in STATEMENT_LINES}
     net = cols["revenue"] - cols["expenses"]
     diff = cols["assets"] - cols["liabilities"] - cols["equity"] - net
     return out.select(
         "company",
         "currency",
-        *[total(cols[c]).alias(c) for c in ["assets", "liabilities", "equity", "revenue", "expenses"]],
+        *[total(cols[c]).alias(c) for c in STATEMENT_LINES],
+        total(net).alias("net_profit"),
+        total(diff).alias("difference"),
+        (diff == 0).alias("balanced"),
+    )
+
+
+def eliminated_group_statements(
+    journal: DataFrame, companies: DataFrame, accounts: DataFrame, fiscal_year: int
+) -> DataFrame:
+    """Statements per currency group with intercompany balances eliminated.
+
+    A line is intercompany when its ``trading_partner`` is another company of
+    the company table with the same currency; both sides of such a balance are
+    inside the group and are removed from the group's assets, liabilities,
+    equity, revenue and expenses. ``eliminated_*`` shows what was removed, and
+    ``elimination_difference`` what the removed lines leave out of balance
+    (zero when every intercompany posting has its matching counter-posting).
+    The journal is aggregated once per company, year, account and the
+    intercompany flag; the partner lookup is a join with the company table.
+    """
+    partners = companies.select(
+        F.col("company").alias("trading_partner"), F.col("currency").alias("_partner_currency")
+    ).distinct()
+    own = dims.company_settings(companies, "currency")
+    j = (
+        journal.where(F.col("fiscal_year") <= fiscal_year)
+        .join(own.withColumnRenamed("currency", "_currency"), "company", "left")
+        .join(partners, "trading_partner", "left")
+    )
+    ic = (
+        (F.col("trading_partner") != F.col("company"))
+        & (F.col("_partner_currency") == F.col("_currency"))
+    )
+    j = j.withColumn("intercompany", F.coalesce(ic, F.lit(False)))
+    bal = account_balances(j, companies, accounts, ("company", "fiscal_year", "account", "intercompany"))
+    before = _statement_parts(fiscal_year)
+    removed = _statement_parts(fiscal_year, F.col("intercompany"))
+    sums = bal.groupBy("company").agg(
+        *[sum_total(before[c]).alias(c) for c in STATEMENT_LINES],
+        *[sum_total(removed[c]).alias(f"eliminated_{c}") for c in STATEMENT_LINES],
+    )
+    per_company = own.join(sums, "company", "left")
+    z = _zero()
+    grouped = per_company.groupBy("currency").agg(
+        F.count(F.lit(1)).alias("company_count"),
+        *[F.sum(F.coalesce(F.col(c), z)).alias(c) for c in STATEMENT_LINES],
+        *[F.sum(F.coalesce(F.col(f"eliminated_{c}"), z)).alias(f"eliminated_{c}") for c in STATEMENT_LINES],
+    )
+    after = {c: F.col(c) - F.col(f"eliminated_{c}") for c in STATEMENT_LINES}
+    net = after["revenue"] - after["expenses"]
+    diff = after["assets"] - after["liabilities"] - after["equity"] - net
+    gone = {c: F.col(f"eliminated_{c}") for c in STATEMENT_LINES}
+    gap = gone["assets"] - gone["liabilities"] - gone["equity"] - (gone["revenue"] - gone["expenses"])
+    return grouped.select(
+        "currency",
+        "company_count",
+        *[total(after[c]).alias(c) for c in STATEMENT_LINES],
         total(net).alias("net_profit"),
+        *[total(gone[c]).alias(f"eliminated_{c}") for c in STATEMENT_LINES],
+        total(gap).alias("elimination_difference"),
         total(diff).alias("difference"),
         (diff == 0).alias("balanced"),
     )

@@ -149,6 +149,13 @@ def group_financial_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.group_financial_statements(statements_of(tables(spark, data_dir)))
 
 
+def intercompany_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group statements per currency for 2024 with intercompany balances eliminated."""
+    t = tables(spark, data_dir)
+    j = ledger_journal(t, line_cols=("account", "dc", "amount", "trading_partner"), header_cols=())
+    return close.eliminated_group_statements(j, t.dimension("companies"), t.dimension("accounts"), CLOSING_YEAR)
+
+
 def close_exceptions(t, fiscal_year: int = STATUS_YEAR) -> DataFrame:
     """Open exceptions per company and checklist item for the close of one year."""
     companies = t.dimension("companies")
@@ -342,3 +349,53 @@ SELECT company, {STATUS_YEAR} AS fiscal_year, account, period, opening, debit, c
        opening + sum(debit - credit) OVER (PARTITION BY company, account ORDER BY period) AS closing
 FROM r
 """
+
+# Intercompany lines: partner is another company of the same currency.
+INTERCOMPANY_ELIMINATION_SQL = f"""
+WITH j AS ({JOURNAL_SQL}),
+co AS (SELECT DISTINCT company, currency FROM companies),
+f AS (
+  SELECT j.*, coalesce(j.trading_partner <> j.company AND p.currency = o.currency, false) AS ic
+  FROM j LEFT JOIN co o ON o.company = j.company LEFT JOIN co p ON p.company = j.trading_partner
+  WHERE j.fiscal_year <= {CLOSING_YEAR} AND j.company IN (SELECT company FROM companies)
+),
+b AS (
+  SELECT f.company, f.fiscal_year, f.ic, ca.fs_group AS g, sum({SIGNED_SQL}) AS s
+  FROM f LEFT JOIN {_ACCOUNTS_OF_COMPANY} ca USING (company, account) GROUP BY ALL
+),
+parts AS (
+  SELECT company, ic,
+    CASE WHEN g = 'Assets' THEN s ELSE 0 END AS assets,
+    CASE WHEN g = 'Liabilities' THEN -s ELSE 0 END AS liabilities,
+    CASE WHEN g = 'Equity' OR (g IN ('Revenue', 'Expenses') AND fiscal_year < {CLOSING_YEAR}) THEN -s ELSE 0 END AS equity,
+    CASE WHEN g = 'Revenue' AND fiscal_year = {CLOSING_YEAR} THEN -s ELSE 0 END AS revenue,
+    CASE WHEN g = 'Expenses' AND fiscal_year = {CLOSING_YEAR} THEN s ELSE 0 END AS expenses
+  FROM b
+),
+c AS (
+  SELECT company,
+    sum(assets) AS assets, sum(liabilities) AS liabilities, sum(equity) AS equity,
+    sum(revenue) AS revenue, sum(expenses) AS expenses,
+    sum(CASE WHEN ic THEN assets ELSE 0 END) AS e_assets, sum(CASE WHEN ic THEN liabilities ELSE 0 END) AS e_liabilities,
+    sum(CASE WHEN ic THEN equity ELSE 0 END) AS e_equity, sum(CASE WHEN ic THEN revenue ELSE 0 END) AS e_revenue,
+    sum(CASE WHEN ic THEN expenses ELSE 0 END) AS e_expenses
+  FROM parts GROUP BY company
+),
+g AS (
+  SELECT co.currency, count(*) AS company_count,
+    sum(coalesce(assets, 0)) AS assets, sum(coalesce(liabilities, 0)) AS liabilities, sum(coalesce(equity, 0)) AS equity,
+    sum(coalesce(revenue, 0)) AS revenue, sum(coalesce(expenses, 0)) AS expenses,
+    sum(coalesce(e_assets, 0)) AS ea, sum(coalesce(e_liabilities, 0)) AS el, sum(coalesce(e_equity, 0)) AS ee,
+    sum(coalesce(e_revenue, 0)) AS er, sum(coalesce(e_expenses, 0)) AS ex
+  FROM co LEFT JOIN c USING (company) GROUP BY co.currency
+)
+SELECT currency, company_count,
+  assets - ea AS assets, liabilities - el AS liabilities, equity - ee AS equity,
+  revenue - er AS revenue, expenses - ex AS expenses, (revenue - er) - (expenses - ex) AS net_profit,
+  ea AS eliminated_assets, el AS eliminated_liabilities, ee AS eliminated_equity,
+  er AS eliminated_revenue, ex AS eliminated_expenses,
+  ea - el - ee - (er - ex) AS elimination_difference,
+  (assets - ea) - (liabilities - el) - (equity - ee) - ((revenue - er) - (expenses - ex)) AS difference,
+  (assets - ea) - (liabilities - el) - (equity - ee) - ((revenue - er) - (expenses - ex)) = 0 AS balanced
+FROM g
+"""

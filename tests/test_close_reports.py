@@ -11,6 +11,7 @@ JOBS = [
     (c.trial_balance_by_period, c.TRIAL_BALANCE_BY_PERIOD_SQL),
     (c.financial_statements, c.FINANCIAL_STATEMENTS_SQL),
     (c.group_financial_statements, c.GROUP_FINANCIAL_STATEMENTS_SQL),
+    (c.intercompany_elimination, c.INTERCOMPANY_ELIMINATION_SQL),
     (c.close_status, c.CLOSE_STATUS_SQL),
     (r.depreciation_run_book, r.DEPRECIATION_RUN_BOOK_SQL),
     (r.depreciation_run_tax, r.DEPRECIATION_RUN_TAX_SQL),

@@ -160,3 +160,55 @@ def test_number_gaps_across_buckets(spark):
     rows = [header("KC01", 2025, f"{n:010d}", dt.date(2025, 4, 1), 1) for n in nums]
     gaps = checks.document_number_gaps(frame(spark, schemas.JOURNAL_HEADERS, rows), bucket=4).orderBy("first_missing").collect()
     assert [(g.first_missing, g.last_missing, g.missing) for g in gaps] == [(3, 4, 2), (6, 8, 3), (11, 39, 29)]
+
+
+def test_intercompany_elimination_by_hand(spark):
+    from ledgerloom.operators import close
+
+    # Made-up group: A1 and A2 share INR, B1 is in USD.
+    companies = frame(spark, schemas.COMPANIES, [
+        ("A1", "CH1", "INR", "A one", "IN", 4, []),
+        ("A2", "CH1", "INR", "A two", "IN", 4, []),
+        ("B1", "CH1", "USD", "B one", "US", 1, []),
+    ])
+    accounts = frame(spark, schemas.ACCOUNTS, [
+        ("CH1", "140000", "S", "Assets"), ("CH1", "210000", "S", "Liabilities"),
+        ("CH1", "400000", "S", "Revenue"), ("CH1", "500000", "S", "Expenses"),
+        ("CH1", "100100", "S", "Assets"),
+    ])
+    rows = [
+        # A1 sells 100 to A2: receivable and revenue against A2.
+        line("A1", 2024, "1", 1, "140000", "S", "100.00", trading_partner="A2"),
+        line("A1", 2024, "1", 2, "400000", "H", "100.00", trading_partner="A2"),
+        # A2 books the purchase from A1.
+        line("A2", 2024, "2", 1, "500000", "S", "100.00", trading_partner="A1"),
+        line("A2", 2024, "2", 2, "210000", "H", "100.00", trading_partner="A1"),
+        # A2 books a 5.00 fee from A1 that A1 never booked: left as a difference.
+        line("A2", 2024, "3", 1, "500000", "S", "5.00", trading_partner="A1"),
+        line("A2", 2024, "3", 2, "100100", "H", "5.00"),
+        # Own company as partner and a partner in another currency stay in.
+        line("A1", 2024, "4", 1, "100100", "S", "7.00", trading_partner="A1"),
+        line("A1", 2024, "4", 2, "400000", "H", "7.00", trading_partner="B1"),
+        # An odd row: blank partner.
+        line("B1", 2024, "5", 1, "100100", "S", "3.00", trading_partner=""),
+        line("B1", 2024, "5", 2, "400000", "H", "3.00"),
+    ]
+    headers = [header(c, 2024, d, dt.date(2024, 6, 30), 3) for c, d in
+               [("A1", "1"), ("A2", "2"), ("A2", "3"), ("A1", "4"), ("B1", "5")]]
+    j = journal.journal(frame(spark, schemas.JOURNAL_LINES, rows), frame(spark, schemas.JOURNAL_HEADERS, headers),
+                        ["account", "dc", "amount", "trading_partner"], [])
+    out = {r.currency: r for r in close.eliminated_group_statements(j, companies, accounts, 2024).collect()}
+    inr = out["INR"]
+    assert inr.company_count == 2
+    assert inr.eliminated_assets == D("100.00")
+    assert inr.eliminated_liabilities == D("100.00")
+    assert inr.eliminated_revenue == D("100.00")
+    assert inr.eliminated_expenses == D("105.00")
+    assert inr.elimination_difference == D("5.00")
+    # Left after elimination: A1's own-partner cash 7, revenue 7 from B1; A2's fee 5 paid from cash.
+    assert inr.assets == D("2.00")
+    assert inr.revenue == D("7.00")
+    assert inr.expenses == D("0.00")
+    assert inr.difference == D("-5.00") and not inr.balanced
+    usd = out["USD"]
+    assert usd.eliminated_revenue == D("0.00") and usd.revenue == D("3.00") and usd.balanced
