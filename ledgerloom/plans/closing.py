@@ -83,15 +83,17 @@ def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One aggregate of the journal per company, year and account gives both the
     movements (lines of periods 1..16) and each company's first year (any
-    line); the plan shares that aggregate's shuffle between the two uses.
+    line). It is bounded by companies x accounts x years and is checkpointed,
+    so the journal is read once and later steps start from the stored aggregate.
     """
     t = tables(spark, data_dir)
     companies, accounts = t.dimension("companies"), t.dimension("accounts")
     j = dims.known_companies(ledger_journal(t, header_cols=("period",)), companies)
     in_range = F.col("period").between(1, 16)
-    per_year = j.groupBy("company", "fiscal_year", "account").agg(
-        F.sum(F.when(in_range, signed())).alias("balance"),
-        F.count_if(in_range).alias("_lines"),
+    per_year = (
+        j.groupBy("company", "fiscal_year", "account")
+        .agg(F.sum(F.when(in_range, signed())).alias("balance"), F.count_if(in_range).alias("_lines"))
+        .checkpoint(eager=True)
     )
     first = per_year.groupBy("company").agg(F.min("fiscal_year").alias("first_year"))
     yearly = dims.with_account_attributes(
@@ -107,14 +109,17 @@ def trial_balance_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     (profit and loss of earlier years in retained earnings); the closing of a
     period is the opening plus the movements of periods 1 up to it, so period
     16 closes at the roll-forward's closing. One aggregate of the journal per
-    company, year, account and period serves both the carry-forward of earlier
-    years and the movements of the year.
+    company, year, account and period (bounded by master data and years, and
+    checkpointed so the journal is read once) serves both the carry-forward of
+    earlier years and the movements of the year.
     """
     t = tables(spark, data_dir)
     companies, accounts = t.dimension("companies"), t.dimension("accounts")
     j = dims.known_companies(ledger_journal(t, header_cols=("period",)), companies)
-    per_period = j.groupBy("company", "fiscal_year", "account", "period").agg(
-        sum_total(debit_part()).alias("debit"), sum_total(credit_part()).alias("credit")
+    per_period = (
+        j.groupBy("company", "fiscal_year", "account", "period")
+        .agg(sum_total(debit_part()).alias("debit"), sum_total(credit_part()).alias("credit"))
+        .checkpoint(eager=True)
     )
     first = per_period.groupBy("company").agg(F.min("fiscal_year").alias("first_year"))
     in_range = per_period.where(F.col("period").between(1, 16))
