@@ -31,8 +31,10 @@ def _projection(cols: Sequence[str], key: Sequence[str]) -> list[str]:
 def distinct_lines(lines: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Each journal line once, partitioned by document.
 
-    ``cols`` prunes the line before de-duplication; the line key is always kept,
-    so copies (rows equal in the line key) still collapse to one row.
+    ``cols`` prunes the line before de-duplication; the line key is always kept.
+    A line is identified by its key and the only repeats are exact copies, so
+    de-duplicating the pruned rows gives the same lines as a whole-row distinct
+    while shuffling only the needed columns.
     """
     if cols is not None:
         lines = lines.select(*_projection(cols, LINE_KEY))

@@ -176,7 +176,8 @@ def close_exceptions(t, fiscal_year: int = STATUS_YEAR) -> DataFrame:
     )
     chart = dims.company_accounts(companies, t.dimension("accounts")).select("company", "account")
     unknown = (
-        distinct_lines(t.journal_lines.where(F.col("fiscal_year") == fiscal_year))
+        distinct_lines(t.journal_lines, ("account", "dc", "amount"))
+        .where(F.col("fiscal_year") == fiscal_year)
         .join(chart, ["company", "account"], "left_anti")
         .groupBy("company")
         .agg(F.count(F.lit(1)).alias("exceptions"))
