@@ -6,6 +6,7 @@ import hashlib
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,3 +110,15 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet")
 def read_back(spark: SparkSession, path: str, schema, columns) -> DataFrame:
     """Read a written dataset with its declared schema, columns in the given order."""
     return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def run_concurrently(*steps) -> list:
+    """Run independent job steps (functions of no arguments) at the same time.
+
+    Each step submits its own Spark jobs from its own thread, so small steps
+    share the executors instead of waiting for one another. Results come back
+    in the order of ``steps``; the first failure is raised after all steps end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+    return [f.result() for f in futures]

@@ -13,8 +13,9 @@ Steps, each written as its own dataset under the output folder:
    company and account.
 7. ``locks``: each company's posting windows with the closed period removed.
 
-The result is a summary: per company and step the number of items and the
-debit and credit amounts involved.
+Steps 1-5 and 7 read only the input tables and run concurrently; step 6
+starts when they are written. The result is a summary: per company and step
+the number of items and the debit and credit amounts involved.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from ledgerloom.functions.amounts import sum_total, total
 from ledgerloom.functions.calendar import fiscal_period_of, fiscal_year_of, period_key
 from ledgerloom.operators import accruals, assets, dimensions as dims, entries, ledger, reconcile, subledger
 from ledgerloom.operators.journal import journal
-from ledgerloom.plans.common import write_table
+from ledgerloom.plans.common import run_concurrently, write_table
 from ledgerloom.sources.schemas import ENTRIES, MONEY, POSTING_WINDOW
 from ledgerloom.sources.tables import LedgerTables
 
@@ -152,34 +153,53 @@ def month_end_close(
     # Entries are labelled with the April-start fiscal year of the month.
     label_year = period_end.year if period_end.month >= 4 else period_end.year - 1
 
-    j = journal(t.journal_lines, t.journal_headers, ["account", "dc", "amount"], ["posting_date", "period"])
-    month = dims.known_companies(j.where(F.col("posting_date").between(F.lit(first), F.lit(last))), companies)
-    write_table(ledger.post_to_ledger(month), path("posted"))
-    posted = spark.read.parquet(path("posted"))
+    def post() -> None:
+        j = journal(t.journal_lines, t.journal_headers, ["account", "dc", "amount"], ["posting_date", "period"])
+        month = dims.known_companies(j.where(F.col("posting_date").between(F.lit(first), F.lit(last))), companies)
+        write_table(ledger.post_to_ledger(month), path("posted"))
+
+    def accrue() -> None:
+        write_table(accruals.accrual_entries(schedule, period_end, label_year), path("accruals"))
+
+    def depreciate() -> None:
+        write_table(assets.depreciation_run(t.assets, companies, "01", first, first), path("depreciation_charges"))
+        charges = spark.read.parquet(path("depreciation_charges"))
+        write_table(assets.depreciation_entries(charges, label_year, period_end), path("depreciation"))
+
+    def revalue() -> None:
+        write_table(subledger.fx_revaluation(t.open_items, companies, rates, period_end), path("revaluation_items"))
+        items = spark.read.parquet(path("revaluation_items"))
+        write_table(fx_entries(items, period_end, label_year), path("revaluation"))
+
+    def reconcile_grir() -> None:
+        grir = reconcile.grir_clearing(t.goods_movements, t.invoice_lines, t.invoice_headers).where(
+            F.col("status").isin("variance", "not invoiced", "not received")
+        )
+        write_table(grir, path("grir"))
+
+    def reconcile_intercompany() -> None:
+        ic_lines = journal(
+            t.journal_lines, t.journal_headers, ["account", "dc", "amount", "trading_partner"], ["posting_date"]
+        )
+        ic = reconcile.intercompany_match(ic_lines, companies, accounts, first, last).where(~F.col("matched"))
+        write_table(ic, path("intercompany"))
+
+    def lock() -> None:
+        write_table(locked_windows(companies, period_end), path("locks"))
 
+    # The steps above read only the input tables, so they run side by side.
+    steps = [post, depreciate, revalue, reconcile_grir, reconcile_intercompany, lock]
+    if schedule is not None:
+        steps.append(accrue)
+    run_concurrently(*steps)
+
+    posted = spark.read.parquet(path("posted"))
     adjustments = []
     if schedule is not None:
-        write_table(accruals.accrual_entries(schedule, period_end, label_year), path("accruals"))
         adjustments.append(("accrue", spark.read.parquet(path("accruals"))))
-
-    charges = assets.depreciation_run(t.assets, companies, "01", first, first)
-    write_table(charges, path("depreciation_charges"))
-    write_table(assets.depreciation_entries(spark.read.parquet(path("depreciation_charges")), label_year, period_end), path("depreciation"))
     adjustments.append(("depreciate", spark.read.parquet(path("depreciation"))))
-
-    reval = subledger.fx_revaluation(t.open_items, companies, rates, period_end)
-    write_table(reval, path("revaluation_items"))
-    write_table(fx_entries(spark.read.parquet(path("revaluation_items")), period_end, label_year), path("revaluation"))
     adjustments.append(("revalue", spark.read.parquet(path("revaluation"))))
 
-    grir = reconcile.grir_clearing(t.goods_movements, t.invoice_lines, t.invoice_headers).where(
-        F.col("status").isin("variance", "not invoiced", "not received")
-    )
-    write_table(grir, path("grir"))
-    ic_lines = journal(t.journal_lines, t.journal_headers, ["account", "dc", "amount", "trading_partner"], ["posting_date"])
-    ic = reconcile.intercompany_match(ic_lines, companies, accounts, first, last).where(~F.col("matched"))
-    write_table(ic, path("intercompany"))
-
     movements = posted.groupBy("company", "account").agg(F.sum("amount").alias("amount"))
     adjusted = movements
     for _, entry in adjustments:
@@ -188,8 +208,6 @@ def month_end_close(
     tb = adjusted.groupBy("company", "account").agg(total(F.sum("amount")).alias("net"))
     write_table(tb, path("trial_balance"))
 
-    write_table(locked_windows(companies, period_end), path("locks"))
-
     parts = [
         posted.groupBy("company").agg(
             F.count(F.lit(1)).cast("bigint").alias("items"),
