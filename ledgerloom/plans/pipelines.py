@@ -23,6 +23,7 @@ from ledgerloom.plans.common import (
     ledger_journal,
     output_path,
     read_back,
+    run_concurrently,
     tables,
     write_table,
 )
@@ -107,7 +108,8 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     1. The journal is aggregated once to debit and credit per company, year,
        account and period and stored; every later step reads that table.
     2. Balance check per company and year, closing entries, the post-close
-       trial balance and the 2025 opening balances are derived and written.
+       trial balance and the 2025 opening balances are derived and written;
+       these branches read only the stored totals and run concurrently.
     3. The ledger table receives the posted period balances and the period-0
        openings of 2025 in one write.
     Returns the 2025 opening balances as stored in the ledger table.
@@ -125,36 +127,44 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(totals, out("period_totals"))
     totals = spark.read.parquet(out("period_totals"))
 
-    check = totals.groupBy("company", "fiscal_year").agg(
-        sum_total(F.col("debit")).alias("total_debit"), sum_total(F.col("credit")).alias("total_credit")
-    )
-    check = check.withColumn("difference", total(F.col("total_debit") - F.col("total_credit")))
-    write_table(check.withColumn("balanced", F.abs(F.col("difference")) < 0.01), out("balance_check"))
-
     posted = totals.select(
         "company", "fiscal_year", "account", F.lit("0").alias("record_type"), "period",
         total(F.col("debit") - F.col("credit")).alias("amount"),
     )
-    year = posted.where((F.col("fiscal_year") == CLOSING_YEAR) & F.col("period").between(1, 16))
-    year_bal = close.account_balances(
-        year.select("company", "account", F.lit("S").alias("dc"), "amount"), companies, accounts
-    )
-    entry = close.closing_postings(year_bal, CLOSING_YEAR, RETAINED_EARNINGS)
-    write_table(entry, out("closing_entries"))
-    entry = spark.read.parquet(out("closing_entries"))
-    write_table(close.apply_entries(year_bal, entry), out("post_close_trial_balance"))
-
-    cumulative = close.account_balances(
-        posted.where(F.col("fiscal_year") <= CLOSING_YEAR).select("company", "account", F.lit("S").alias("dc"), "amount"),
-        companies,
-        accounts,
-    )
-    opening = close.carry_forward(cumulative, RETAINED_EARNINGS, CLOSING_YEAR + 1).withColumn(
-        "record_type", F.lit("0")
-    )
-    ledger = posted.unionByName(opening.select(*posted.columns))
+
+    def check_balance() -> None:
+        check = totals.groupBy("company", "fiscal_year").agg(
+            sum_total(F.col("debit")).alias("total_debit"), sum_total(F.col("credit")).alias("total_credit")
+        )
+        check = check.withColumn("difference", total(F.col("total_debit") - F.col("total_credit")))
+        write_table(check.withColumn("balanced", F.abs(F.col("difference")) < 0.01), out("balance_check"))
+
+    def close_year() -> None:
+        year = posted.where((F.col("fiscal_year") == CLOSING_YEAR) & F.col("period").between(1, 16))
+        year_bal = close.account_balances(
+            year.select("company", "account", F.lit("S").alias("dc"), "amount"), companies, accounts
+        )
+        write_table(close.closing_postings(year_bal, CLOSING_YEAR, RETAINED_EARNINGS), out("closing_entries"))
+        entry = spark.read.parquet(out("closing_entries"))
+        write_table(close.apply_entries(year_bal, entry), out("post_close_trial_balance"))
+
+    def carry_and_store() -> None:
+        cumulative = close.account_balances(
+            posted.where(F.col("fiscal_year") <= CLOSING_YEAR).select(
+                "company", "account", F.lit("S").alias("dc"), "amount"
+            ),
+            companies,
+            accounts,
+        )
+        opening = close.carry_forward(cumulative, RETAINED_EARNINGS, CLOSING_YEAR + 1).withColumn(
+            "record_type", F.lit("0")
+        )
+        ledger = posted.unionByName(opening.select(*posted.columns))
+        write_table(ledger, out("period_balances"), ["fiscal_year", "company"])
+
+    # All three read only the stored totals, so they run side by side.
+    run_concurrently(check_balance, close_year, carry_and_store)
     path = out("period_balances")
-    write_table(ledger, path, ["fiscal_year", "company"])
     stored = read_back(spark, path, PERIOD_BALANCES, ["company", "fiscal_year", "account", "record_type", "period", "amount"])
     return stored.where((F.col("fiscal_year") == CLOSING_YEAR + 1) & (F.col("period") == 0)).select(
         "company", "fiscal_year", "account", "period", "amount"
