@@ -190,10 +190,11 @@ def close_package_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "closing_entries": closing.closing_entries_of(t, CLOSING_YEAR),
         "summary": checks.balance_summary(check),
     }
+    paths = {name: output_path(spark, "close_package_export", name, data_dir) for name in datasets}
+    # The three datasets are independent and are written side by side.
+    run_concurrently(*[lambda n=name: write_table(datasets[n], paths[n], ["company"]) for name in datasets])
     counts = None
-    for name, df in datasets.items():
-        path = output_path(spark, "close_package_export", name, data_dir)
-        write_table(df, path, ["company"])
+    for name, path in paths.items():
         written = spark.read.parquet(path).groupBy("company").agg(F.count(F.lit(1)).alias("row_count"))
         part = written.select(F.lit(name).alias("dataset"), "company", "row_count")
         counts = part if counts is None else counts.unionByName(part)
