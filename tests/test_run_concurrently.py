@@ -1,4 +1,3 @@
-import threading
 import time
 
 import pytest
@@ -10,13 +9,17 @@ def test_results_keep_the_order_of_steps():
     def step(value, delay):
         def run():
             time.sleep(delay)
-            return value, threading.get_ident()
+            return value
         return run
 
-    results = run_concurrently(step("a", 0.2), step("b", 0.0), step("c", 0.1))
-    assert [v for v, _ in results] == ["a", "b", "c"]
-    # Each step ran on its own thread.
-    assert len({t for _, t in results}) == 3
+    assert run_concurrently(step("a", 0.2), step("b", 0.0), step("c", 0.1)) == ["a", "b", "c"]
+
+
+def test_steps_overlap():
+    start = time.perf_counter()
+    run_concurrently(*[lambda: time.sleep(0.5) for _ in range(4)])
+    # Four half-second steps run side by side, not one after another.
+    assert time.perf_counter() - start < 1.5
 
 
 def test_a_failing_step_raises_after_all_steps_end():
