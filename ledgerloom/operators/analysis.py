@@ -161,10 +161,24 @@ def variance_alerts(journal: DataFrame, abs_threshold: str, pct_threshold: float
         .groupBy("company", "account", "_idx")
         .agg(sum_total(signed()).alias("amount"))
     )
-    span = m.groupBy("company", "account").agg(F.min("_idx").alias("_lo"), F.max("_idx").alias("_hi"))
-    grid = span.select("company", "account", F.explode(F.sequence("_lo", "_hi")).alias("_idx"))
-    series = grid.join(m, ["company", "account", "_idx"], "left").withColumn(
-        "amount", F.coalesce(F.col("amount"), _zero())
+    # Per account, the posted months as a map (bounded by the months of history,
+    # not by the number of lines), expanded over the month range in one pass.
+    per_account = m.groupBy("company", "account").agg(
+        F.map_from_entries(F.collect_list(F.struct("_idx", "amount"))).alias("_months"),
+        F.min("_idx").alias("_lo"),
+        F.max("_idx").alias("_hi"),
+    )
+    series = per_account.select(
+        "company",
+        "account",
+        F.inline(
+            F.transform(
+                F.sequence("_lo", "_hi"),
+                lambda i: F.struct(
+                    i.alias("_idx"), F.coalesce(F.element_at("_months", i), _zero()).alias("amount")
+                ),
+            )
+        ),
     )
     w = Window.partitionBy("company", "account").orderBy("_idx")
     series = series.withColumn("prior_amount", F.lag("amount").over(w))
