@@ -118,16 +118,36 @@ def cash_flow(journal: DataFrame, cash_accounts: list[str]) -> DataFrame:
     """Opening, inflow, outflow and closing cash per company, fiscal year and period 1..16.
 
     Period totals are aggregated first; the opening is a running sum over the
-    (company, year, period) grid, whose size is bounded by years x 16.
+    (company, year, period) grid, whose size is bounded by years x 16 per
+    company.
     """
     lines = journal.where(F.col("account").isin(*cash_accounts))
     per = lines.groupBy("company", "fiscal_year", "period").agg(
         sum_total(debit_part()).alias("inflow"), sum_total(credit_part()).alias("outflow")
     )
-    grid = lines.select("company", "fiscal_year").distinct().select(
-        "company", "fiscal_year", F.explode(F.sequence(F.lit(1), F.lit(16))).alias("period")
+    # Every company-year with cash lines gets periods 1..16: its posted periods
+    # as a map (at most 16 entries; other period values keep only the year),
+    # expanded in one pass over the aggregate.
+    in_range = F.col("period").between(1, 16)
+    per_year = per.groupBy("company", "fiscal_year").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(in_range, F.struct("period", F.struct("inflow", "outflow"))))
+        ).alias("_periods")
+    )
+    rows = per_year.select(
+        "company",
+        "fiscal_year",
+        F.inline(
+            F.transform(
+                F.sequence(F.lit(1), F.lit(16)),
+                lambda p: F.struct(
+                    p.alias("period"),
+                    F.element_at("_periods", p)["inflow"].alias("inflow"),
+                    F.element_at("_periods", p)["outflow"].alias("outflow"),
+                ),
+            )
+        ),
     )
-    rows = grid.join(per, ["company", "fiscal_year", "period"], "left")
     inflow = F.coalesce(F.col("inflow"), _zero())
     outflow = F.coalesce(F.col("outflow"), _zero())
     rows = rows.withColumn("_net", inflow - outflow)
