@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.licenses import license_evidence
+from ledgerloom.llm.main_text import main_texts
 from ledgerloom.llm.mixing import mixed
 from ledgerloom.llm.quality import NOT_SPACE, assessed
 from ledgerloom.llm.secrets import joined_spans, secrets
 from ledgerloom.llm.storage import saved
 from ledgerloom.llm.token_counts import token_counts as counted
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
+from ledgerloom.llm.warc import read_archives, write_archives
 from ledgerloom.plans.common import run_folder
 
 
@@ -78,3 +81,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 per cent of their 5-word shingles, directly or through others."""
     return linked_documents(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in any order."""
+    return leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_texts(table(spark, data_dir, "pages"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list what the archives hold."""
+    folder = run_folder(spark, "page_archives")
+    write_archives(table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder)

@@ -24,7 +24,7 @@ NO_SYMBOLS = r"[^#*$%&|<>]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to reject a document; ``rejects`` may use the statistics and the text as ``text``."""
+    """A reason to reject a document; ``rejects`` may use the statistics, the ``text`` and its ``words``."""
 
     name: str
     rejects: Column
@@ -35,6 +35,8 @@ def standard_rules() -> list[Rule]:
     return [
         Rule("more than one symbol per ten words", F.expr("10 * n_symbols > n_words")),
         Rule("over two fifths of the lines repeat", F.expr("5 * n_dup_lines > 2 * n_lines")),
+        Rule("over a fifth of the words repeat the word before them",
+             F.expr("5 * size(filter(words, (word, i) -> word = get(words, i + 1))) > n_words")),
         Rule("words of under 2 or over 20 characters on average",
              F.expr("word_chars < 2 * n_words OR word_chars > 20 * n_words")),
         Rule("over two fifths capital letters",
@@ -90,6 +92,7 @@ def measured(documents: DataFrame, text_col: str = "text") -> DataFrame:
     return df.select(
         "document",
         "text",
+        "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", NO_SYMBOLS, "")).cast("long").alias("n_symbols"),
@@ -124,7 +127,7 @@ def assessed(
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """Statistics and verdict for every row: the columns of ``measured`` without the text, ``base_failed`` and ``kept``.
+    """Statistics and verdict for every row: the columns of ``measured`` without the text and its words, ``base_failed`` and ``kept``.
 
     The base rule rejects texts of under ``min_words`` words and texts where more
     than ``max_repeat_percent`` per cent of the words lie in repeated 3-word
@@ -140,4 +143,4 @@ def assessed(
     kept = F.when(F.col("base_failed"), False)
     for rule in rules:
         kept = kept.when(rule.rejects, False)
-    return df.withColumn("kept", kept.otherwise(True)).drop("text")
+    return df.withColumn("kept", kept.otherwise(True)).drop("text", "words")

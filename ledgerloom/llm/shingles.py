@@ -11,8 +11,9 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SLICE_BYTES = 1 << 19
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that end words: ASCII white space, or all of ASCII but letters and digits.
+WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+NO_LETTERS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,8 +70,8 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Hashes of each text's words in order; words end at ASCII white space, A-Z count as a-z."""
+def word_hashes(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Iterator[np.ndarray]:
+    """Hashes of each text's words in order; words end at the bytes in ``breaks``, A-Z count as a-z."""
     data, offsets = _buffers(texts)
     for first, last in _slices(offsets):
         at = offsets[first : last + 1] - offsets[first]
@@ -78,7 +79,7 @@ def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         if not len(part):
             yield from (np.zeros(0, np.uint64) for _ in range(last - first))
             continue
-        word = ~_SPACE[part]
+        word = ~breaks[part]
         begins, ends = word.copy(), word.copy()
         begins[1:] &= ~word[:-1]
         ends[:-1] &= ~word[1:]
