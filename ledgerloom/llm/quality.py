@@ -103,19 +103,23 @@ def measured(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def ordered_rules(
-    documents: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = 1000
+    documents: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = 200, readings: int = 50
 ) -> list[Rule]:
-    """The rules by rejections per second, most first, measured on up to ``sample_rows`` documents."""
-    sample = measured(documents.limit(sample_rows), text_col).drop("document").cache()
-    rows = sample.count()
-    if not rows or len(rules) < 2:
-        sample.unpersist()
+    """The rules by rejections per second, most first, measured on the first ``sample_rows`` documents.
+
+    Only these texts are read. Each is judged ``readings`` times, so that a rule's time stands out from a job's.
+    """
+    texts = documents.select(F.col(text_col).cast("string").alias("text")).take(sample_rows)
+    if not texts or len(rules) < 2:
         return list(rules)
+    sample = measured(documents.sparkSession.createDataFrame(texts, "text string")).drop("document").cache()
+    again = sample.withColumn("reading", F.explode(F.array_repeat(F.lit(1), readings)))
+    again.count()
     gains = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = sample.agg(F.count(F.when(rule.rejects, True))).first()[0]
-        gains[rule.name] = (rejected + 1) / (rows + 1) / (time.perf_counter() - began)
+        rejected = again.agg(F.count(F.when(rule.rejects, True))).first()[0]
+        gains[rule.name] = (rejected + 1) / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -gains[rule.name])
 
