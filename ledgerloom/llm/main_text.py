@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 #: Key of the weight of a word; tags have their names as keys.
 WORD = "#word"
-DEFAULT_WEIGHTS = {WORD: 0.7}
+#: Stands for a part that has been left out: it ends a block and costs nothing.
+GAP = "#gap"
 #: Cost of tags without a weight, and the largest cost of any.
 UNSEEN_TAG, LARGEST_COST = 1.0, 6.0
 
@@ -49,6 +50,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that are as likely inside main text as in half of all pages, whatever the labelled pages show.
 PROSE_TAGS = INLINE | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre div section figure figcaption table tr td th tbody".split())
+#: Weights where no page is labelled.
+DEFAULT_WEIGHTS = {WORD: 0.7} | dict.fromkeys(sorted(PROSE_TAGS), 0.2)
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg"
 _MARKUP = re.compile(
@@ -108,7 +111,7 @@ def content_tokens(page: str) -> list[tuple[str, str, str]]:
             if not inside and (name in HEADERS or parts & HEADERS):
                 other = True
             if other and name not in ("html", "body", *ARTICLES) and i in ends:
-                kept.append(("hr", "", ""))
+                kept.append((GAP, "", ""))
                 i = ends[i] + 1
                 continue
             if name in ARTICLES:
@@ -127,7 +130,7 @@ def main_text(page: str | None, weights: Mapping[str, float]) -> str:
     texts = {}
     for i, (name, value, _) in enumerate(found):
         if name:
-            total -= weights.get(name, UNSEEN_TAG)
+            total -= 0 if name == GAP else weights.get(name, UNSEEN_TAG)
         else:
             texts[i] = html.unescape(value)
             total += word * len(texts[i].split())

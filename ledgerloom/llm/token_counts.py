@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import ahocorasick
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: How far below the least likely piece an unknown character scores.
 UNKNOWN_PENALTY = 10.0
-#: Words whose counts a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose counts a Python worker remembers.
+REMEMBERED_WORDS = 1_000_000
 
 
 def zipf_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -95,6 +96,12 @@ class UnigramCounter:
         return total
 
 
+@cache
+def _counter(model_file: str) -> UnigramCounter:
+    """One counter per Python worker, so that its memory serves all tasks of the worker."""
+    return UnigramCounter(zipf_vocabulary(model_file))
+
+
 def token_counts(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -110,7 +117,7 @@ def token_counts(
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = UnigramCounter(zipf_vocabulary(path))
+        counter = _counter(path)
         for batch in batches:
             counts = [counter.count(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])

@@ -16,13 +16,14 @@ from __future__ import annotations
 import json
 import os
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,34 +34,56 @@ from ledgerloom.llm.storage import filesystem
 MAGIC = b"TOKSHARD"
 #: A shard is closed once it holds this many ids.
 SHARD_IDS = 16_000_000
-#: Text chunks whose ids a task remembers.
-REMEMBERED_CHUNKS = 400_000
+#: Chunks of text whose ids a Python worker remembers.
+REMEMBERED_CHUNKS = 1_000_000
 
 #: Unicode white space. Byte-level BPE never merges across it, except that a word keeps the one space before it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_RARE_WHITE = re.compile(f"[{_WHITE}]".replace(r"\t-\r ", r"\t\v\f\r"))
+
+
+class _Remembered(dict):
+    """Ids of chunks by their text, encoded when first asked for; ``before`` is put in front of each chunk."""
+
+    def __init__(self, tokenizer: Tokenizer, kind: np.dtype, before: str) -> None:
+        self.tokenizer, self.kind, self.before = tokenizer, kind, before
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= REMEMBERED_CHUNKS:
+            self.clear()
+        ids = np.array(self.tokenizer.encode(self.before + chunk, add_special_tokens=False).ids, self.kind).tobytes()
+        self[chunk] = ids
+        return ids
 
 
 class ChunkEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct chunk between white space only once."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remembered: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes of ``kind``."""
-        chunks = [_CHUNKS.findall(text) for text in texts]
-        new = list({chunk for found in chunks for chunk in found if chunk not in self.remembered})
-        if len(self.remembered) + len(new) > REMEMBERED_CHUNKS:
-            self.remembered = {}
-            new = list({chunk for found in chunks for chunk in found})
-        for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.remembered[chunk] = np.array(coded.ids, self.kind).tobytes()
-        ids = self.remembered
-        return [b"".join([ids[chunk] for chunk in found]) for found in chunks]
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        self.tokenizer = tokenizer
+        self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.chunks = _Remembered(tokenizer, self.kind, "")
+        self.after_space = _Remembered(tokenizer, self.kind, " ")
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as bytes of ``kind``."""
+        # Where all spaces are single ones between words, each begins a chunk, whatever line ends the chunk holds.
+        plain = text and text[0] != " " != text[-1] and not (
+            "  " in text or "\n " in text or " \n" in text or _RARE_WHITE.search(text)
+        )
+        if plain:
+            first, *others = text.split(" ")
+            return self.chunks[first] + b"".join(map(self.after_space.__getitem__, others))
+        return b"".join(map(self.chunks.__getitem__, _CHUNKS.findall(text)))
+
+
+@cache
+def _encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One encoder per Python worker, so that its memory serves all tasks of the worker."""
+    return ChunkEncoder(tokenizer_file)
 
 
 def _level_bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -232,19 +255,16 @@ def write_token_shards(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(path)
+        encoder = _encoder(path)
         end = np.array([end_id], encoder.kind).tobytes()
         attempt, written, writer = uuid.uuid4().hex[:12], [], None
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = part.column(1).fill_null("").to_pylist()
-                for key, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
-                    writer = writer or ShardWriter(folder, f"{attempt}-{len(written):05d}.tokens", encoder.kind)
-                    writer.add(key, ids + end)
-                    if writer.n_ids >= SHARD_IDS:
-                        written.append(writer.close())
-                        writer = None
+            for key, text in zip(*batch.columns):
+                writer = writer or ShardWriter(folder, f"{attempt}-{len(written):05d}.tokens", encoder.kind)
+                writer.add(key.as_py(), encoder.encode(text.as_py() or "") + end)
+                if writer.n_ids >= SHARD_IDS:
+                    written.append(writer.close())
+                    writer = None
         if writer:
             written.append(writer.close())
         if written:

@@ -38,10 +38,10 @@ def test_equal_scores_are_settled_as_in_the_library(text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("ab1'. \t\n\x1c\x85  é漢", max_size=20))
+@given(st.text("ab1'. \t\n\x1c\x85  é漢", max_size=20) | st.lists(st.text("aé1.'\\n", min_size=1), max_size=5).map(" ".join))
 def test_chunks_are_encoded_like_whole_texts(text):
     encoder = test_chunks_are_encoded_like_whole_texts.encoder
-    ids = np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist()
+    ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
