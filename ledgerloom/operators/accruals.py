@@ -5,7 +5,7 @@ credit_account, amount, booked, start_date, end_date)``. By a period end the
 earned part is ``amount * elapsed / total`` days (both counted inclusively),
 clamped to ``0..amount`` and rounded half up to cents; the entry posts the earned
 part not yet booked. Each item is prorated on its own row and becomes one
-two-posting entry, so the job is a projection with no shuffle.
+two-posting entry in its company's fiscal year.
 
 * Accrual: an expense earned but not yet invoiced; debit the expense account,
   credit the accrued liability.
@@ -21,6 +21,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.calendar import fiscal_year_of
 from ledgerloom.sources.schemas import ENTRIES, MONEY, TOTAL
 
 SCHEDULE_COLUMNS = [
@@ -33,12 +34,46 @@ def earned_amount(period_end: dt.date) -> Column:
     total_days = F.datediff(F.col("end_date"), F.col("start_date")) + 1
     elapsed = F.datediff(F.least(F.col("end_date"), F.lit(period_end)), F.col("start_date")) + 1
     elapsed = F.least(F.greatest(elapsed, F.lit(0)), total_days)
-    earned = F.round(F.col("amount") * elapsed / total_days, 2)
-    return F.when(total_days > 0, earned).otherwise(F.col("amount")).cast(TOTAL)
+    earned = F.round(F.col("amount") * elapsed / F.greatest(total_days, F.lit(1)), 2)
+    at_once = F.when(F.col("start_date") <= F.lit(period_end), F.col("amount")).otherwise(Decimal("0.00"))
+    return F.when(total_days > 0, earned).otherwise(at_once).cast(TOTAL)
 
 
-def prorated_entries(schedule: DataFrame, period_end: dt.date, label: str, fiscal_year: int) -> DataFrame:
-    """One entry per schedule item with a positive unbooked earned amount."""
+def in_own_fiscal_year(entries: DataFrame, companies: DataFrame) -> DataFrame:
+    """Entries of known companies, each in the fiscal year of its date by its company's calendar."""
+    years = companies.select("company", "fy_start_month")
+    return (
+        entries.join(years, "company")
+        .withColumn("fiscal_year", fiscal_year_of("entry_date", "fy_start_month").cast("int"))
+        .select([f.name for f in ENTRIES.fields])
+    )
+
+
+def accrual_schedule(services: DataFrame, period_end: dt.date) -> DataFrame:
+    """Expenses billed in arrears; those billed by the period end are booked in full."""
+    billed = F.col("billed_on") <= F.lit(period_end)
+    return services.where(F.col("kind") == "A").distinct().select(
+        "company", "item", F.col("result_account").alias("debit_account"), F.col("balance_account").alias("credit_account"),
+        "amount", F.when(billed, F.col("amount")).otherwise(Decimal("0.00")).alias("booked"),
+        F.col("service_start").alias("start_date"), F.col("service_end").alias("end_date"),
+    )
+
+
+def deferral_schedule(services: DataFrame, period_end: dt.date) -> DataFrame:
+    """Income received by the period end for a service that may last longer."""
+    received = (F.col("kind") == "D") & (F.col("billed_on") <= F.lit(period_end))
+    return services.where(received).distinct().select(
+        "company", "item", F.col("balance_account").alias("debit_account"), F.col("result_account").alias("credit_account"),
+        "amount", F.lit(Decimal("0.00")).alias("booked"),
+        F.col("service_start").alias("start_date"), F.col("service_end").alias("end_date"),
+    )
+
+
+def prorated_entries(schedule: DataFrame, companies: DataFrame, period_end: dt.date, label: str) -> DataFrame:
+    """One entry per schedule item with a positive unbooked earned amount.
+
+    A service that ends before it starts counts as earned in full on its start date.
+    """
     due = schedule.select(*SCHEDULE_COLUMNS).withColumn(
         "_post", (earned_amount(period_end) - F.coalesce(F.col("booked"), F.lit(Decimal("0.00")))).cast(TOTAL)
     ).where(F.col("_post") > 0)
@@ -57,21 +92,22 @@ def prorated_entries(schedule: DataFrame, period_end: dt.date, label: str, fisca
             F.col("_post").cast(MONEY).alias("credit"),
         ),
     )
-    return due.select(
+    dated = due.select(
         "company",
-        F.lit(fiscal_year).cast("int").alias("fiscal_year"),
+        F.lit(None).cast("int").alias("fiscal_year"),
         F.col("item").alias("doc_no"),
         F.concat(F.lit(label + " "), F.col("item")).alias("description"),
         F.lit(period_end).alias("entry_date"),
         postings.alias("postings"),
     ).select([F.col(f.name).cast(f.dataType) for f in ENTRIES.fields])
+    return in_own_fiscal_year(dated, companies)
 
 
-def accrual_entries(schedule: DataFrame, period_end: dt.date, fiscal_year: int) -> DataFrame:
+def accrual_entries(schedule: DataFrame, companies: DataFrame, period_end: dt.date) -> DataFrame:
     """Accrue expenses earned by the period end but not yet booked."""
-    return prorated_entries(schedule, period_end, "Accrual", fiscal_year)
+    return prorated_entries(schedule, companies, period_end, "Accrual")
 
 
-def deferral_entries(schedule: DataFrame, period_end: dt.date, fiscal_year: int) -> DataFrame:
+def deferral_entries(schedule: DataFrame, companies: DataFrame, period_end: dt.date) -> DataFrame:
     """Release income received in advance for the service delivered by the period end."""
-    return prorated_entries(schedule, period_end, "Deferral release", fiscal_year)
+    return prorated_entries(schedule, companies, period_end, "Deferral release")

@@ -26,7 +26,8 @@ INVOICE_KEY = ["doc_no", "fiscal_year"]
 
 
 def distinct_movements(goods_movements: DataFrame) -> DataFrame:
-    return goods_movements.repartition(*PO_LINE).distinct()
+    """Movements without exact repeats. They are dealt out by movement, so a busy purchase-order line is split."""
+    return goods_movements.repartition(*MOVEMENT_KEY).distinct()
 
 
 def invoice_items(invoice_lines: DataFrame, invoice_headers: DataFrame) -> DataFrame:

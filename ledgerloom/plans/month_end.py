@@ -3,14 +3,15 @@
 Steps, each written as its own dataset under the output folder:
 
 1. ``posted``: the month's journal posted to period balances.
-2. ``accruals``: prorated accrual entries from a service schedule (when given).
+2. ``accruals`` and ``deferrals``: expenses earned but not billed and income
+   earned from advances, prorated from the service schedules.
 3. ``depreciation``: the month's depreciation per asset (book area) and one
    balanced entry per company.
 4. ``revaluation``: foreign-currency open receivables at month-end rates, with
    one entry per company booking gains and losses against receivables.
 5. ``grir`` and ``intercompany``: open reconciliation exceptions.
-6. ``trial_balance``: the month's movements plus all closing entries, per
-   company and account.
+6. ``trial_balance``: the stored balances up to the previous period, the month's
+   movements and all closing entries, per company and account.
 7. ``locks``: each company's posting windows with the closed period removed.
 
 Steps 1-5 and 7 read only the input tables and run concurrently; step 6
@@ -140,7 +141,6 @@ def month_end_close(
     period_end: dt.date,
     rates: DataFrame,
     out_dir: str,
-    schedule: DataFrame | None = None,
 ) -> DataFrame:
     """Run the month-end close for the calendar month ending on ``period_end``."""
     import os
@@ -150,8 +150,9 @@ def month_end_close(
 
     companies, accounts = t.dimension("companies"), t.dimension("accounts")
     first, last = _month_bounds(period_end)
-    # Entries are labelled with the April-start fiscal year of the month.
-    label_year = period_end.year if period_end.month >= 4 else period_end.year - 1
+
+    def own_year(entry: DataFrame) -> DataFrame:
+        return accruals.in_own_fiscal_year(entry, companies)
 
     def post() -> None:
         j = journal(t.journal_lines, t.journal_headers, ["account", "dc", "amount"], ["posting_date", "period"])
@@ -159,17 +160,22 @@ def month_end_close(
         write_table(ledger.post_to_ledger(month), path("posted"))
 
     def accrue() -> None:
-        write_table(accruals.accrual_entries(schedule, period_end, label_year), path("accruals"))
+        schedule = accruals.accrual_schedule(t.service_schedules, period_end)
+        write_table(accruals.accrual_entries(schedule, companies, period_end), path("accruals"))
+
+    def release() -> None:
+        schedule = accruals.deferral_schedule(t.service_schedules, period_end)
+        write_table(accruals.deferral_entries(schedule, companies, period_end), path("deferrals"))
 
     def depreciate() -> None:
         write_table(assets.depreciation_run(t.assets, companies, "01", first, first), path("depreciation_charges"))
         charges = spark.read.parquet(path("depreciation_charges"))
-        write_table(assets.depreciation_entries(charges, label_year, period_end), path("depreciation"))
+        write_table(own_year(assets.depreciation_entries(charges, period_end.year, period_end)), path("depreciation"))
 
     def revalue() -> None:
         write_table(subledger.fx_revaluation(t.open_items, companies, rates, period_end), path("revaluation_items"))
         items = spark.read.parquet(path("revaluation_items"))
-        write_table(fx_entries(items, period_end, label_year), path("revaluation"))
+        write_table(own_year(fx_entries(items, period_end, period_end.year)), path("revaluation"))
 
     def reconcile_grir() -> None:
         grir = reconcile.grir_clearing(t.goods_movements, t.invoice_lines, t.invoice_headers).where(
@@ -188,20 +194,23 @@ def month_end_close(
         write_table(locked_windows(companies, period_end), path("locks"))
 
     # The steps above read only the input tables, so they run side by side.
-    steps = [post, depreciate, revalue, reconcile_grir, reconcile_intercompany, lock]
-    if schedule is not None:
-        steps.append(accrue)
-    run_concurrently(*steps)
+    run_concurrently(post, accrue, release, depreciate, revalue, reconcile_grir, reconcile_intercompany, lock)
 
     posted = spark.read.parquet(path("posted"))
-    adjustments = []
-    if schedule is not None:
-        adjustments.append(("accrue", spark.read.parquet(path("accruals"))))
-    adjustments.append(("depreciate", spark.read.parquet(path("depreciation"))))
-    adjustments.append(("revalue", spark.read.parquet(path("revaluation"))))
-
-    movements = posted.groupBy("company", "account").agg(F.sum("amount").alias("amount"))
-    adjusted = movements
+    adjustments = [
+        (step, spark.read.parquet(path(name)))
+        for step, name in (("accrue", "accruals"), ("release deferrals", "deferrals"), ("depreciate", "depreciation"), ("revalue", "revaluation"))
+    ]
+
+    period = companies.select(
+        "company", fiscal_year_of(F.lit(period_end), "fy_start_month").alias("fiscal_year"),
+        fiscal_period_of(F.lit(period_end), "fy_start_month").alias("closing_period"),
+    )
+    opening = (
+        ledger.load_gl_balances(t.gl_balances).where(F.col("record_type") == "0")
+        .join(period, ["company", "fiscal_year"]).where(F.col("period") < F.col("closing_period"))
+    )
+    adjusted = posted.select("company", "account", "amount").unionByName(opening.select("company", "account", "amount"))
     for _, entry in adjustments:
         flat = entries.postings_of(entry).select("company", "account", (F.col("debit") - F.col("credit")).alias("amount"))
         adjusted = adjusted.unionByName(flat)

@@ -8,7 +8,6 @@ the stored step, not from the raw journal.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from ledgerloom.plans.common import (
     output_path,
     read_back,
     run_concurrently,
+    stored_versions,
     tables,
     write_table,
 )
@@ -60,7 +60,7 @@ def journal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         write_table(good, accepted, ["company", "fiscal_year"])
     finally:
         checked.unpersist()
-    return spark.read.parquet(accepted).select(*INGEST_COLUMNS)
+    return read_back(spark, accepted, good.schema, INGEST_COLUMNS)
 
 
 UPSERT_COLUMNS = [
@@ -72,16 +72,16 @@ UPSERT_COLUMNS = [
 def upsert_journal(spark: SparkSession, changes: DataFrame, headers: DataFrame, path: str) -> DataFrame:
     """Merge journal changes into the keyed ledger table at ``path``.
 
-    The merged table is checkpointed before the old one is overwritten, so the
-    new version never reads the files it replaces.
+    Each merge writes a new version ``v<number>`` beside the earlier ones. Readers
+    take the newest complete version, so a merge that stops halfway loses nothing.
     """
-    try:
-        existing = spark.read.parquet(path).select(*UPSERT_COLUMNS)
-    except AnalysisException:
-        existing = None
-    merged = ingest.merge_latest(existing, changes.select(*UPSERT_COLUMNS)).checkpoint(eager=True)
-    write_table(merged, path, ["fiscal_year"])
-    stored = spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    versions = stored_versions(spark, path)
+    changes = changes.select(*UPSERT_COLUMNS)
+    existing = read_back(spark, f"{path}/v{versions[-1]}", changes.schema, UPSERT_COLUMNS) if versions else None
+    merged = ingest.merge_latest(existing, changes)
+    new = f"{path}/v{versions[-1] + 1 if versions else 1}"
+    write_table(merged, new, ["fiscal_year"])
+    stored = read_back(spark, new, changes.schema, UPSERT_COLUMNS)
     return ingest.reversal_flags(stored, headers)
 
 
@@ -195,7 +195,7 @@ def close_package_export(spark: SparkSession, data_dir: str) -> DataFrame:
     run_concurrently(*[lambda n=name: write_table(datasets[n], paths[n], ["company"]) for name in datasets])
     counts = None
     for name, path in paths.items():
-        written = spark.read.parquet(path).groupBy("company").agg(F.count(F.lit(1)).alias("row_count"))
+        written = spark.read.schema(datasets[name].schema).parquet(path).groupBy("company").agg(F.count(F.lit(1)).alias("row_count"))
         part = written.select(F.lit(name).alias("dataset"), "company", "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts

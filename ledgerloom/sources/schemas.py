@@ -172,6 +172,20 @@ ASSETS = _fields(
     ("retired_on", D),
 )
 
+SERVICE_SCHEDULES = _fields(
+    ("company", S),
+    ("item", S),
+    ("kind", S),
+    ("partner", S),
+    ("service_start", D),
+    ("service_end", D),
+    ("amount", MONEY),
+    ("billed_on", D),
+    ("result_account", S),
+    ("balance_account", S),
+    ("item_text", S),
+)
+
 # Long period balances: one row per company, year, account, record type and period
 # (0 is the balance carried in, 1..12 the months, 13..16 the year-end special periods).
 PERIOD_BALANCES = T.StructType(
@@ -219,6 +233,7 @@ TABLES: dict[str, T.StructType] = {
     "invoice_headers": INVOICE_HEADERS,
     "invoice_lines": INVOICE_LINES,
     "assets": ASSETS,
+    "service_schedules": SERVICE_SCHEDULES,
 }
 
 # Master tables whose size does not grow with the ledger; they are broadcast.

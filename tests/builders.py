@@ -1,7 +1,6 @@
 """Small hand-built ledgers for the tests.
 
-The sample ledger is one rupee company with twenty general accounts and their
-year-end balances; all names, numbers and amounts are made up for the tests.
+The sample ledger is the year end of an invented bakery.
 """
 
 from __future__ import annotations
@@ -17,26 +16,21 @@ D = Decimal
 
 # (account, description, fs_group, net balance): debit positive.
 SAMPLE_ACCOUNTS = [
-    ("100000", "Cash", "Assets", 4_500_000),
-    ("100100", "Bank", "Assets", 8_750_000),
-    ("100200", "Receivables", "Assets", 3_200_000),
-    ("100300", "Prepaid expenses", "Assets", 250_000),
-    ("110000", "Plant and machinery", "Assets", 15_000_000),
-    ("110100", "Accumulated depreciation", "Assets", -4_500_000),
-    ("200000", "Payables", "Liabilities", -5_200_000),
-    ("200100", "Loans", "Liabilities", -3_000_000),
-    ("200200", "Accrued liabilities", "Liabilities", -750_000),
-    ("200300", "Tax payable", "Liabilities", -450_000),
-    ("300000", "Share capital", "Equity", -10_000_000),
-    ("300100", "Retained earnings", "Equity", -3_800_000),
-    ("400000", "Sales", "Revenue", -22_000_000),
-    ("400100", "Other income", "Revenue", -500_000),
-    ("500000", "Cost of goods sold", "Expenses", 13_200_000),
-    ("500100", "Salaries", "Expenses", 2_800_000),
-    ("500200", "Rent", "Expenses", 800_000),
-    ("500300", "Depreciation", "Expenses", 900_000),
-    ("500400", "Utilities", "Expenses", 350_000),
-    ("500500", "Other expenses", "Expenses", 450_000),
+    ("101000", "Till", "Assets", 18_450),
+    ("101500", "Current account", "Assets", 263_180),
+    ("105000", "Flour and sugar", "Assets", 41_275),
+    ("120000", "Ovens", "Assets", 480_000),
+    ("120900", "Wear of ovens", "Assets", -96_000),
+    ("210000", "Mill invoices", "Liabilities", -57_640),
+    ("215000", "Oven loan", "Liabilities", -210_000),
+    ("310000", "Bakers' shares", "Equity", -300_000),
+    ("320000", "Profit brought forward", "Equity", -102_735),
+    ("410000", "Bread", "Revenue", -612_300),
+    ("415000", "Catering", "Revenue", -88_450),
+    ("510000", "Ingredients", "Expenses", 233_720),
+    ("520000", "Wages", "Expenses", 298_500),
+    ("530000", "Shop rent", "Expenses", 84_000),
+    ("540000", "Yearly wear", "Expenses", 48_000),
 ]
 
 

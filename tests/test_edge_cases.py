@@ -9,6 +9,7 @@ from ledgerloom.functions.calendar import fiscal_period_of, fiscal_year_of
 from ledgerloom.functions.formatting import display_amount
 from ledgerloom.operators import checks, journal, reconcile, subledger
 from ledgerloom.operators import trial_balance as tb
+from ledgerloom.plans import common
 from ledgerloom.sources import schemas
 
 COMPANY = [("KC01", "CH1", "INR", "Sample Co", "IN", 4, [(2025, 1, 2025, 12)])]
@@ -212,3 +213,34 @@ def test_intercompany_elimination_by_hand(spark):
     assert inr.difference == D("-5.00") and not inr.balanced
     usd = out["USD"]
     assert usd.eliminated_revenue == D("0.00") and usd.revenue == D("3.00") and usd.balanced
+
+
+def test_busy_purchase_order_line_is_split_over_tasks(spark):
+    rows = [
+        ("KC01", f"M{i}", 2024, 1, "PO1" if i % 10 else f"PO{i}", 10, "101", "S", dt.date(2024, 5, 1), "m", "p", D(1), D(1), "INR")
+        for i in range(4000)
+    ]
+    movements = reconcile.distinct_movements(frame(spark, schemas.GOODS_MOVEMENTS, rows + rows[:50]))
+    # Small partitions would otherwise be merged into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        busy = movements.where("po = 'PO1'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in busy) == 3600
+    assert max(r["count"] for r in busy) < 3600
+
+
+def test_company_codes_of_digits_stay_strings(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    stored = frame(spark, "company string, fiscal_year int, amount int", [("0100", 2024, 1)])
+    common.write_table(stored, path, ["company", "fiscal_year"])
+    assert [tuple(r) for r in common.read_back(spark, path, stored.schema, stored.columns).collect()] == [("0100", 2024, 1)]
+
+
+def test_an_unfinished_version_is_ignored(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert common.stored_versions(spark, path) == []
+    common.write_table(spark.range(1), f"{path}/v1")
+    (tmp_path / "table" / "v2").mkdir()
+    assert common.stored_versions(spark, path) == [1]
