@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.mixing import mixed
-from ledgerloom.llm.quality import NOT_SPACE, assessed
+from ledgerloom.llm.quality import NOT_SPACE, passed
 from ledgerloom.llm.storage import saved
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.plans.common import run_folder
@@ -22,7 +22,7 @@ from ledgerloom.plans.common import run_folder
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules. Short texts may be good ones; texts without words go."""
-    return assessed(docs, min_words=1, max_repeat_percent=90).where("kept").select("document.*")
+    return passed(docs, min_words=1, max_repeat_percent=90)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _repeated_words(df: DataFrame) -> DataFrame:
 def measured(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Text statistics beside each whole input row, which becomes the struct ``document``.
 
-    A null text counts as empty. Columns of the input can have any names.
+    A null text counts as empty. Columns of the input can have any names. ``place`` numbers the rows.
     """
     df = documents.select(F.struct("*").alias("document"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     df = df.withColumn("words", F.array_remove(F.split("text", SPACES), ""))
@@ -99,6 +99,7 @@ def measured(documents: DataFrame, text_col: str = "text") -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
+        F.monotonically_increasing_id().alias("place"),
     )
 
 
@@ -148,3 +149,12 @@ def assessed(
     for rule in rules:
         kept = kept.when(rule.rejects, False)
     return df.withColumn("kept", kept.otherwise(True)).drop("text", "words")
+
+
+def passed(documents: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The input rows that ``assessed`` keeps, with their own columns; ``options`` go to ``assessed``.
+
+    The condition on ``place`` holds for every row. It keeps the planner from moving
+    the filter below the statistics, where it would compute each of them many times.
+    """
+    return assessed(documents, text_col, **options).where("kept AND place >= 0").select("document.*")
