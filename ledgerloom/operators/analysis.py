@@ -256,10 +256,7 @@ def trial_balance_by(journal: DataFrame, by: list[str]) -> DataFrame:
 
 def cost_center_expenses(journal: DataFrame, companies: DataFrame, accounts: DataFrame) -> DataFrame:
     """Signed expense postings and line counts per company, cost centre and account."""
-    expense = dims.company_accounts(companies, accounts).where(F.col("fs_group") == "Expenses").select(
-        "company", "account"
-    )
-    lines = journal.where(valid_dc()).join(expense, ["company", "account"], "left_semi")
+    lines = dims.in_listed_accounts(journal.where(valid_dc()), companies, accounts, F.col("fs_group") == "Expenses")
     return lines.groupBy("company", "cost_center", "account").agg(
         F.count(F.lit(1)).alias("lines"), sum_total(signed()).alias("amount")
     )

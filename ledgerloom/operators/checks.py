@@ -246,13 +246,10 @@ def ledger_quality_checks(
     partitioning (counting repeats), folded per document, the two sides are
     full-outer joined on the document key and reduced to one row of counters.
     """
-    chart = dims.company_accounts(companies, accounts).select(
-        "company", "account", F.lit(True).alias("_in_chart")
-    )
     known = dims.company_settings(companies).withColumn("_known", F.lit(True))
 
     line_rows = lines.repartition(*DOC_KEY).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    line_rows = line_rows.join(known, "company", "left").join(chart, ["company", "account"], "left")
+    line_rows = dims.mark_listed_accounts(line_rows.join(known, "company", "left"), companies, accounts, "_in_chart")
     line_docs = line_rows.groupBy(*DOC_KEY).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.col("_copies") - 1).alias("_line_repeats"),

@@ -9,7 +9,7 @@ size-based choice of join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,6 +53,25 @@ def with_account_attributes(
     return df.join(lookup, ["company", "account"], "left")
 
 
+def mark_listed_accounts(
+    df: DataFrame, companies: DataFrame, accounts: DataFrame, mark: str, condition: Column | None = None
+) -> DataFrame:
+    """Add ``mark``: true where the company's chart lists the account (and ``condition`` holds for it), else null.
+
+    The company gives the chart, then chart and account are looked up. Both lookups
+    are broadcast, so raw journal lines are never shuffled by account.
+    """
+    charts = companies.select("company", F.col("chart").alias("_chart")).distinct()
+    listed = account_master(accounts) if condition is None else account_master(accounts).where(condition)
+    listed = listed.select(F.col("chart").alias("_chart"), "account").distinct().withColumn(mark, F.lit(True))
+    return df.join(charts, "company", "left").join(listed, ["_chart", "account"], "left").select(*df.columns, mark)
+
+
+def in_listed_accounts(df: DataFrame, companies: DataFrame, accounts: DataFrame, condition: Column) -> DataFrame:
+    """Rows whose account is in the company's chart and meets ``condition``."""
+    return mark_listed_accounts(df, companies, accounts, "_listed", condition).where("_listed").drop("_listed")
+
+
 def known_companies(df: DataFrame, companies: DataFrame) -> DataFrame:
     """Rows whose company exists in the company table."""
     return df.join(companies.select("company").distinct(), "company", "left_semi")

@@ -44,14 +44,8 @@ def mark_lines(
     """Lines with their header columns and the first failing check as ``reason``."""
     h = distinct_headers(headers, list(header_cols)).withColumn("_header", F.lit(True))
     known = dims.company_settings(companies).withColumn("_company", F.lit(True))
-    chart = dims.company_accounts(companies, accounts).select(
-        "company", "account", F.lit(True).alias("_in_chart")
-    )
-    marked = (
-        lines.join(h, DOC_KEY, "left")
-        .join(known, "company", "left")
-        .join(chart, ["company", "account"], "left")
-    )
+    marked = lines.join(h, DOC_KEY, "left").join(known, "company", "left")
+    marked = dims.mark_listed_accounts(marked, companies, accounts, "_in_chart")
     return marked.withColumn("reason", line_reason()).drop("_header", "_company", "_in_chart")
 
 

@@ -206,15 +206,12 @@ def intercompany_match(
     (company, partner) before pairing, so the pairing works on a table of at most
     companies x companies rows.
     """
-    control = dims.company_accounts(companies, accounts).where(
-        F.col("account_type").isin("D", "K")
-    ).select("company", "account")
     partners = dims.company_settings(companies).select(F.col("company").alias("trading_partner"))
-    lines = (
-        journal.where(F.col("posting_date").between(F.lit(start), F.lit(end)) & valid_dc())
-        .where(F.col("trading_partner") != F.col("company"))
-        .join(control, ["company", "account"], "left_semi")
-        .join(partners, "trading_partner", "left_semi")
+    lines = journal.where(F.col("posting_date").between(F.lit(start), F.lit(end)) & valid_dc()).where(
+        F.col("trading_partner") != F.col("company")
+    )
+    lines = dims.in_listed_accounts(lines, companies, accounts, F.col("account_type").isin("D", "K")).join(
+        partners, "trading_partner", "left_semi"
     )
     sides = lines.groupBy("company", "trading_partner").agg(sum_total(signed()).alias("net"))
     a = F.least("company", "trading_partner")
