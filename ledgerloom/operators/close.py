@@ -195,7 +195,11 @@ def financial_statements(
     holds when assets equal liabilities + equity + the year's net profit.
     """
     j = journal.where(F.col("fiscal_year") <= fiscal_year)
-    bal = account_balances(j, companies, accounts, ("company", "fiscal_year", "account"))
+    return statements(account_balances(j, companies, accounts, ("company", "fiscal_year", "account")), companies, fiscal_year)
+
+
+def statements(bal: DataFrame, companies: DataFrame, fiscal_year: int) -> DataFrame:
+    """Statement totals from balances ``(company, fiscal_year, fs_group, balance)`` of years up to ``fiscal_year``."""
     parts = _statement_parts(fiscal_year)
     sums = bal.groupBy("company").agg(*[sum_total(parts[c]).alias(c) for c in STATEMENT_LINES])
     out = dims.company_settings(companies, "currency").join(sums, "company", "left")

@@ -98,6 +98,60 @@ def ar_aging_summary(aging: DataFrame) -> DataFrame:
     )
 
 
+def ap_aging(vendor_items: DataFrame, as_of: dt.date) -> DataFrame:
+    """Items, open amount and earliest due date per company, vendor and aging bucket.
+
+    Amounts owed to the vendor are positive. Exact repeated rows count once; an
+    item without a due date is in the last bucket.
+    """
+    aged = distinct_items(vendor_items).withColumn("days_overdue", F.datediff(F.lit(as_of), F.col("due_date")))
+    return aged.groupBy("company", "vendor", aging_bucket().alias("bucket")).agg(
+        F.count(F.lit(1)).alias("items"),
+        sum_total(-signed("amount_local")).alias("amount_local"),
+        F.min("due_date").alias("oldest_due"),
+    )
+
+
+def cash_forecast(
+    customer_items: DataFrame,
+    vendor_items: DataFrame,
+    cash_lines: DataFrame,
+    companies: DataFrame,
+    as_of: dt.date,
+    weeks: int = 13,
+) -> DataFrame:
+    """Expected receipts, payments and cash per company and week after ``as_of``.
+
+    Week 0 holds what is due already or has no due date, the last week all that is
+    due later. ``cash_lines`` are the journal lines on cash accounts up to ``as_of``;
+    their balance opens week 0. Every company has all weeks.
+    """
+    days = F.datediff(F.col("due_date"), F.lit(as_of))
+    week = F.when(days > 0, F.least(F.ceil(days / 7), F.lit(weeks))).otherwise(0).cast("int").alias("week")
+
+    def due(items: DataFrame, amount: F.Column, name: str) -> DataFrame:
+        return distinct_items(items).groupBy("company", week).agg(sum_total(amount).alias(name))
+
+    receipts = due(customer_items, signed("amount_local"), "receipts")
+    payments = due(vendor_items, -signed("amount_local"), "payments")
+    cash = cash_lines.groupBy("company").agg(sum_total(signed()).alias("cash"))
+    grid = dims.company_settings(companies).select(
+        "company", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week")
+    )
+    zero = F.lit(Decimal("0.00"))
+    flows = (
+        grid.join(receipts, ["company", "week"], "left").join(payments, ["company", "week"], "left")
+        .join(cash, "company", "left").na.fill(0, ["receipts", "payments", "cash"])
+    )
+    upto = Window.partitionBy("company").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.col("receipts") - F.col("payments")
+    closing = F.col("cash") + F.coalesce(F.sum(change).over(upto), zero)
+    return flows.select(
+        "company", "week", total(closing - change).alias("opening"), total(F.col("receipts")).alias("receipts"),
+        total(F.col("payments")).alias("payments"), total(closing).alias("closing"),
+    )
+
+
 def top_k_per_group(
     df: DataFrame, group: list[str], order: list[F.Column], k: int, tiebreak: str, salts: int = 64
 ) -> DataFrame:
@@ -206,12 +260,9 @@ def ar_subledger_reconciliation(
         .groupBy("company")
         .agg(sum_total(signed("amount_local")).alias("subledger_amount"))
     )
-    control = dims.company_accounts(companies, accounts).where(F.col("account_type") == "D").select(
-        "company", "account"
-    )
+    posted = journal.where(F.col("posting_date") <= F.lit(key_date))
     gl = (
-        journal.where(F.col("posting_date") <= F.lit(key_date))
-        .join(control, ["company", "account"], "left_semi")
+        dims.in_listed_accounts(posted, companies, accounts, F.col("account_type") == "D")
         .groupBy("company")
         .agg(sum_total(signed()).alias("ledger_amount"))
     )

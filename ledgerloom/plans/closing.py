@@ -174,11 +174,10 @@ def close_exceptions(t, fiscal_year: int = STATUS_YEAR) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("exceptions"))
         .withColumn("item", F.lit("journal balanced"))
     )
-    chart = dims.company_accounts(companies, t.dimension("accounts")).select("company", "account")
+    lines = distinct_lines(t.journal_lines, ("account", "dc", "amount")).where(F.col("fiscal_year") == fiscal_year)
     unknown = (
-        distinct_lines(t.journal_lines, ("account", "dc", "amount"))
-        .where(F.col("fiscal_year") == fiscal_year)
-        .join(chart, ["company", "account"], "left_anti")
+        dims.mark_listed_accounts(lines, companies, t.dimension("accounts"), "listed")
+        .where("listed IS NULL")
         .groupBy("company")
         .agg(F.count(F.lit(1)).alias("exceptions"))
         .withColumn("item", F.lit("accounts known"))

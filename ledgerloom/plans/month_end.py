@@ -12,10 +12,12 @@ Steps, each written as its own dataset under the output folder:
 5. ``grir`` and ``intercompany``: open reconciliation exceptions.
 6. ``trial_balance``: the stored balances up to the previous period, the month's
    movements and all closing entries, per company and account.
-7. ``locks``: each company's posting windows with the closed period removed.
+7. ``financial_statements``: balance sheet and profit-and-loss totals per company
+   from that trial balance.
+8. ``locks``: each company's posting windows with the closed period removed.
 
-Steps 1-5 and 7 read only the input tables and run concurrently; step 6
-starts when they are written. The result is a summary: per company and step
+Steps 1-5 and 8 read only the input tables and run concurrently; steps 6 and 7
+start when they are written. The result is a summary: per company and step
 the number of items and the debit and credit amounts involved.
 """
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import sum_total, total
 from ledgerloom.functions.calendar import fiscal_period_of, fiscal_year_of, period_key
-from ledgerloom.operators import accruals, assets, dimensions as dims, entries, ledger, reconcile, subledger
+from ledgerloom.operators import accruals, assets, close, dimensions as dims, entries, ledger, reconcile, subledger
 from ledgerloom.operators.journal import journal
 from ledgerloom.plans.common import run_concurrently, write_table
 from ledgerloom.sources.schemas import ENTRIES, MONEY, POSTING_WINDOW
@@ -216,6 +218,12 @@ def month_end_close(
         adjusted = adjusted.unionByName(flat)
     tb = adjusted.groupBy("company", "account").agg(total(F.sum("amount")).alias("net"))
     write_table(tb, path("trial_balance"))
+    # All profit and loss in the trial balance belongs to the running year.
+    balances = spark.read.parquet(path("trial_balance")).select(
+        "company", "account", F.lit(period_end.year).alias("fiscal_year"), F.col("net").alias("balance")
+    )
+    grouped = dims.with_account_attributes(balances, companies, accounts)
+    write_table(close.statements(grouped, companies, period_end.year), path("financial_statements"))
 
     parts = [
         posted.groupBy("company").agg(
@@ -236,6 +244,13 @@ def month_end_close(
             sum_total(F.when(F.col("net") < 0, -F.col("net"))).alias("credit"),
         ).withColumn("step", F.lit("trial balance"))
     )
+    parts.append(
+        spark.read.parquet(path("financial_statements")).select(
+            "company", F.lit(5).cast("bigint").alias("items"), total(F.col("assets") + F.col("expenses")).alias("debit"),
+            total(F.col("liabilities") + F.col("equity") + F.col("revenue")).alias("credit"),
+            F.lit("financial statements").alias("step"),
+        )
+    )
     parts.append(_count_summary(spark.read.parquet(path("locks")), "lock period"))
     out = parts[0]
     for p in parts[1:]:

@@ -16,6 +16,7 @@ from ledgerloom.operators import checks, close, entries, ingest
 from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators import trial_balance as tb
 from ledgerloom.operators.journal import DOC_KEY, LINE_KEY, journal
+from ledgerloom.operators.periods import start_fiscal_year
 from ledgerloom.plans import balances
 from ledgerloom.plans.common import (
     JOURNAL_SQL,
@@ -112,6 +113,8 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
        these branches read only the stored totals and run concurrently.
     3. The ledger table receives the posted period balances and the period-0
        openings of 2025 in one write.
+    4. The company table is written with the periods up to 2024 closed and the
+       first of 2025 open.
     Returns the 2025 opening balances as stored in the ledger table.
     """
     t = tables(spark, data_dir)
@@ -162,8 +165,11 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger = posted.unionByName(opening.select(*posted.columns))
         write_table(ledger, out("period_balances"), ["fiscal_year", "company"])
 
-    # All three read only the stored totals, so they run side by side.
-    run_concurrently(check_balance, close_year, carry_and_store)
+    def switch_periods() -> None:
+        write_table(start_fiscal_year(companies, CLOSING_YEAR + 1), out("companies"))
+
+    # These read only the stored totals and the company table, so they run side by side.
+    run_concurrently(check_balance, close_year, carry_and_store, switch_periods)
     path = out("period_balances")
     stored = read_back(spark, path, PERIOD_BALANCES, ["company", "fiscal_year", "account", "record_type", "period", "amount"])
     return stored.where((F.col("fiscal_year") == CLOSING_YEAR + 1) & (F.col("period") == 0)).select(

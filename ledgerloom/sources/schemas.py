@@ -117,6 +117,12 @@ OPEN_ITEMS = _fields(
     ("item_text", S),
 )
 
+OPEN_VENDOR_ITEMS = _fields(
+    ("company", S),
+    ("vendor", S),
+    *((f.name, f.dataType) for f in OPEN_ITEMS.fields[2:]),
+)
+
 GOODS_MOVEMENTS = _fields(
     ("company", S),
     ("material_doc", S),
@@ -229,6 +235,7 @@ TABLES: dict[str, T.StructType] = {
     "journal_lines": JOURNAL_LINES,
     "gl_balances": GL_BALANCES,
     "open_items": OPEN_ITEMS,
+    "open_vendor_items": OPEN_VENDOR_ITEMS,
     "goods_movements": GOODS_MOVEMENTS,
     "invoice_headers": INVOICE_HEADERS,
     "invoice_lines": INVOICE_LINES,

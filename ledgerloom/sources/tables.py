@@ -32,7 +32,11 @@ def read_table(
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", "true").option("mode", "FAILFAST").csv(path)
+        # CSV has no lists: such columns hold JSON text.
+        lists = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, T.ArrayType)}
+        flat = T.StructType([T.StructField(f.name, T.StringType()) if f.name in lists else f for f in schema.fields])
+        rows = spark.read.schema(flat).option("header", "true").option("mode", "FAILFAST").option("escape", '"').csv(path)
+        return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -41,6 +41,7 @@ def test_month_end_close_has_every_step(spark, tiny_dir):
     rows = schedules.month_end_close(spark, tiny_dir).collect()
     # Intercompany balances may all agree; every other step has something to do.
     assert {r.step for r in rows if r.items} - {"reconcile intercompany"} == {
-        "post", "accrue", "release deferrals", "depreciate", "revalue", "reconcile gr/ir", "trial balance", "lock period",
+        "post", "accrue", "release deferrals", "depreciate", "revalue", "reconcile gr/ir", "trial balance",
+        "financial statements", "lock period",
     }
     assert all(r.debit == r.credit for r in rows if r.step in ("accrue", "release deferrals", "depreciate", "revalue"))
