@@ -64,16 +64,22 @@ def tiles(document: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int,
     found = []
     while pairs:
         # A pair whose words on its left also match only continues a longer passage.
-        matches, known = [], set(pairs)
+        known = set(pairs)
         lengths: dict[tuple[int, int], int] = {}
         for i, j in sorted(pairs, reverse=True):
             lengths[i, j] = lengths[i + 1, j + 1] + 1 if (i + 1, j + 1) in lengths else least
         matches = sorted((-lengths[i, j], i, j) for i, j in pairs if (i - 1, j - 1) not in known)
+        overlapped = 0
         for length, i, j in matches:
             length = -length
+            # What is left of an overlapped passage may be longer than this one, so it is measured again first.
+            if length < overlapped:
+                break
             if free_document[i : i + length].all() and free_item[j : j + length].all():
                 free_document[i : i + length] = free_item[j : j + length] = False
                 found.append((i, j, length))
+            else:
+                overlapped = length
         pairs = [
             (i, j) for i, j in pairs if free_document[i : i + least].all() and free_item[j : j + least].all()
         ]

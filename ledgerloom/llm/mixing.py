@@ -167,5 +167,5 @@ def mixed(
     )
     extra = F.col("more") | F.coalesce(F.col("row") == F.col("filler"), F.lit(False))
     return drawn.join(F.broadcast(fillers), "pattern", "left").select(
-        "document.*", "target", (F.col("whole") + extra.cast("long")).alias("times")
+        "document.*", "target", F.least(F.col("whole") + extra.cast("long"), F.lit(uses)).alias("times")
     )

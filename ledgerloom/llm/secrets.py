@@ -107,7 +107,7 @@ def secrets(
     # One row per value and publisher first: a value in a third of all texts then weighs no more than its publishers.
     publishers = each.groupBy(F.col("span.value").alias("value"), "repository", "owner").agg(F.lit(1).alias("one"))
     owners = publishers.groupBy("value").agg(
-        F.count_distinct(F.coalesce("owner", F.lit(""))).alias("owners"), F.count("*").alias("repositories")
+        F.count_distinct(F.struct("owner")).alias("owners"), F.count("*").alias("repositories")
     )
     live = F.col("owners") <= most_owners
     judged = (

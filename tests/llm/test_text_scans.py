@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -106,6 +107,32 @@ def test_tiles_mark_the_longest_passages_first():
     assert tiles(np.zeros(0, np.uint64), words("a"), 3) == []
 
 
+def plain_tiles(document, item, least):
+    """Mark the longest common passage of unmarked words, one at a time."""
+    document, item, found = list(document), list(item), []
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(document)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(document) and j + n < len(item) and document[i + n] == item[j + n] is not None:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < least:
+            return found
+        found.append((i, j, n))
+        document[i : i + n] = item[j : j + n] = [None] * n
+
+
+def test_tiles_equal_a_plain_search():
+    draw = random.Random(4)
+    for _ in range(200):
+        document, item = draw.choices("abc", k=30), draw.choices("abc", k=20)
+        assert tiles(words(" ".join(document)), words(" ".join(item)), 2) == plain_tiles(document, item, 2)
+
+
 def test_reordered_passages_leak(spark):
     item = prose(24, 7).split()
     moved = " ".join(item[12:]) + ". " + prose(40, 8) + " " + " ".join(item[:12]).upper().replace("É", "é").replace("Ñ", "ñ").replace("SS", "ß")
