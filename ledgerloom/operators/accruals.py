@@ -111,3 +111,43 @@ def accrual_entries(schedule: DataFrame, companies: DataFrame, period_end: dt.da
 def deferral_entries(schedule: DataFrame, companies: DataFrame, period_end: dt.date) -> DataFrame:
     """Release income received in advance for the service delivered by the period end."""
     return prorated_entries(schedule, companies, period_end, "Deferral release")
+
+
+def month_entries(services: DataFrame, companies: DataFrame, period_end: dt.date) -> DataFrame:
+    """What each service item adds to accruals (kind A) or deferrals (kind D) in the month ending on ``period_end``.
+
+    An item's due amount is its earned part while the expense isn't billed, or once
+    the income has been received. The month posts the change since the end of the
+    month before, which is negative when a bill replaces an accrual. Returns
+    ``company, item, kind, debit_account, credit_account, amount``; each row
+    balances by itself. Services that end before they start are left out.
+    """
+    before = period_end.replace(day=1) - dt.timedelta(days=1)
+    items = services.distinct().join(companies.select("company").distinct(), "company").withColumns(
+        {"start_date": F.col("service_start"), "end_date": F.col("service_end")}
+    )
+
+    def due(day: dt.date) -> Column:
+        billed = F.coalesce(F.col("billed_on") <= F.lit(day), F.lit(False))
+        counts = ((F.col("kind") == "A") & ~billed) | ((F.col("kind") == "D") & billed)
+        return F.when(counts, earned_amount(day)).otherwise(Decimal("0.00"))
+
+    accrued = F.col("kind") == "A"
+    return items.where("service_start <= service_end").select(
+        "company", "item", "kind",
+        F.when(accrued, F.col("result_account")).otherwise(F.col("balance_account")).alias("debit_account"),
+        F.when(accrued, F.col("balance_account")).otherwise(F.col("result_account")).alias("credit_account"),
+        (due(period_end) - due(before)).cast(MONEY).alias("amount"),
+    ).where("amount <> 0")
+
+
+def entry_totals(entries: DataFrame) -> DataFrame:
+    """Accruals and deferrals per company and account from ``month_entries``, debit positive."""
+    sides = F.explode(F.array(
+        F.struct(F.col("debit_account").alias("account"), F.col("amount").cast(TOTAL).alias("amount")),
+        F.struct(F.col("credit_account").alias("account"), (-F.col("amount")).cast(TOTAL).alias("amount")),
+    ))
+    return entries.select("company", "kind", sides.alias("side")).groupBy("company", "side.account").agg(
+        F.sum(F.when(F.col("kind") == "A", F.col("side.amount"))).alias("accruals"),
+        F.sum(F.when(F.col("kind") == "D", F.col("side.amount"))).alias("deferrals"),
+    )

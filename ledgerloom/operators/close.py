@@ -7,6 +7,7 @@ x years however many lines the journal holds.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ledgerloom.functions.amounts import signed, sum_total, total
+from ledgerloom.functions.calendar import fiscal_year_of
 from ledgerloom.operators import dimensions as dims
 
 PROFIT_AND_LOSS = ("Revenue", "Expenses")
@@ -217,6 +219,23 @@ def statements(bal: DataFrame, companies: DataFrame, fiscal_year: int) -> DataFr
     )
 
 
+def balances_at(
+    journal: DataFrame, companies: DataFrame, accounts: DataFrame, key_date: dt.date, retained_earnings: str
+) -> DataFrame:
+    """Balance per company and account at ``key_date``, earlier years' profit and loss in retained earnings.
+
+    ``journal`` holds the lines posted by then. Earlier years are those before the company's fiscal year at that date.
+    """
+    years = companies.select("company", fiscal_year_of(F.lit(key_date), "fy_start_month").alias("_year"))
+    yearly = account_balances(journal, companies, accounts, ("company", "fiscal_year", "account")).join(years, "company")
+    closed = F.col("fs_group").isin(*PROFIT_AND_LOSS) & (F.col("fiscal_year") < F.col("_year"))
+    return (
+        yearly.withColumn("account", F.when(closed, retained_earnings).otherwise(F.col("account")))
+        .groupBy("company", "account")
+        .agg(sum_total(F.col("balance")).alias("balance"))
+    )
+
+
 def eliminated_group_statements(
     journal: DataFrame, companies: DataFrame, accounts: DataFrame, fiscal_year: int
 ) -> DataFrame:

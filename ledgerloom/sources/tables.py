@@ -35,7 +35,11 @@ def read_table(
         # CSV has no lists: such columns hold JSON text.
         lists = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, T.ArrayType)}
         flat = T.StructType([T.StructField(f.name, T.StringType()) if f.name in lists else f for f in schema.fields])
-        rows = spark.read.schema(flat).option("header", "true").option("mode", "FAILFAST").option("escape", '"').csv(path)
+        # Texts may hold line breaks of any kind; only a newline outside quotes ends a row. Nothing between two
+        # commas is null and "" an empty text: the mark for nulls must differ from both.
+        rows = spark.read.schema(flat).csv(
+            path, header=True, mode="FAILFAST", escape='"', multiLine=True, lineSep="\n", nullValue="\0"
+        )
         return rows.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
     if fmt == "json":
         return reader.option("mode", "FAILFAST").json(path)

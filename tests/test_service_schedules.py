@@ -1,10 +1,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from builders import frame, sample_master
 from ledgerloom.operators import accruals
 from ledgerloom.plans import schedules
 from ledgerloom.sources import schemas
+from oracle import assert_same
 
 END = dt.date(2025, 3, 31)
 
@@ -45,3 +48,28 @@ def test_month_end_close_has_every_step(spark, tiny_dir):
         "financial statements", "lock period",
     }
     assert all(r.debit == r.credit for r in rows if r.step in ("accrue", "release deferrals", "depreciate", "revalue"))
+
+
+def test_a_month_posts_what_became_due_in_it(spark):
+    day = dt.date
+    rows = [
+        service("runs on", "A", day(2025, 2, 27), day(2025, 4, 7), "40.00", None),
+        service("billed now", "A", day(2025, 2, 1), day(2025, 2, 28), "28.00", day(2025, 3, 10)),
+        service("received now", "D", day(2025, 3, 1), day(2025, 4, 30), "61.00", day(2025, 3, 2)),
+        service("backwards", "A", day(2025, 3, 9), day(2025, 3, 1), "5.00", None),
+    ]
+    companies, _, _ = sample_master(spark, fy_start=4)
+    entries = accruals.month_entries(frame(spark, schemas.SERVICE_SCHEDULES, rows + rows[:1]), companies, END)
+    assert sorted((e.item, e.debit_account, e.credit_account, e.amount) for e in entries.collect()) == [
+        ("billed now", "510000", "210000", D("-28.00")),
+        ("received now", "210000", "510000", D("31.00")),
+        ("runs on", "510000", "210000", D("31.00")),
+    ]
+    totals = {r.account: (r.accruals, r.deferrals) for r in accruals.entry_totals(entries).collect()}
+    assert totals == {"510000": (D("3.00"), D("-31.00")), "210000": (D("-3.00"), D("31.00"))}
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_adjusted_trial_balance_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(schedules.adjusted_trial_balance(spark, data_dir), data_dir, schedules.ADJUSTED_TRIAL_BALANCE_SQL)
