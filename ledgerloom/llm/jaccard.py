@@ -5,9 +5,10 @@ one global order, rare ones first; two similar enough sets then share one of
 their first few shingles. These first shingles form the index: a list of sets
 per shingle. Most lists hold a single set and are dropped at once.
 
-* Lists are read in blocks. What a set can share with any other is bounded by
-  the positions of its shingles that no other set indexes, and by its size. A
-  block of the list that can't reach the threshold with a set is skipped.
+* Lists are read in blocks of sets of like size. From the first shingle that two
+  sets have in common they share at most the smaller rest of the two, and of each
+  class of shingles at most the smaller count. Pairs that can't reach the threshold
+  by these bounds are skipped.
 * Each list has a leader, the set with the fewest shingles of its own. All sets
   are compared with the leader first. Sets that link with it have answered for
   one another: they are in one group, and no pair among them is looked at again.
@@ -93,13 +94,13 @@ def _frequencies(counts: DataFrame) -> np.ndarray:
 
 
 def _index(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Index entries ``(shingle, set_id)`` of each set's first shingles, and per set a row with the classes of the others."""
+    """Index entries ``(shingle, set_id, place)`` of each set's first shingles, and per set a row with its size and classes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = frequencies.value
         seen: set[int] = set()
         for batch in batches:
-            first, owners, sizes, others, repeats = [], [], [], [], []
+            first, owners, sizes, classes, repeats = [], [], [], [], []
             for shingles in shingle_sets(batch.column(0), width):
                 n = len(shingles)
                 set_id = _set_id(shingles)
@@ -109,27 +110,29 @@ def _index(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Recor
                 order = np.argsort(cells[(shingles >> _CELL_SHIFT).astype(np.int64)], kind="stable")
                 indexed = n - (percent * n + 99) // 100 + 1
                 first.append(shingles[order[:indexed]])
-                rest = shingles[order[indexed:]]
                 owners.append(set_id)
                 sizes.append(n)
                 repeats.append(indexed)
-                others.append(np.bincount((rest % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES))
+                classes.append(np.bincount((shingles % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES))
             if not owners:
                 continue
             entries = np.concatenate(first).view(np.int64)
             ids = np.array(owners, np.int64)
             n_sets, n_entries = len(owners), len(entries)
-            classes = pa.ListArray.from_arrays(
+            places = np.concatenate([np.arange(n) for n in repeats])
+            counts = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, (n_sets + 1) * CLASSES, CLASSES), pa.int32()),
-                pa.array(np.concatenate(others), pa.int32()),
+                pa.array(np.concatenate(classes), pa.int32()),
             )
-            names = ["shingle", "set_id", "size", "others"]
+            names = ["shingle", "set_id", "place", "size", "classes"]
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n_sets, pa.int64()), pa.array(ids), pa.array(sizes, pa.int64()), classes], names
+                [pa.nulls(n_sets, pa.int64()), pa.array(ids), pa.nulls(n_sets, pa.int32()), pa.array(sizes, pa.int64()),
+                 counts],
+                names,
             )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(entries), pa.array(np.repeat(ids, repeats)), pa.nulls(n_entries, pa.int64()),
-                 pa.nulls(n_entries, pa.list_(pa.int32()))],
+                [pa.array(entries), pa.array(np.repeat(ids, repeats)), pa.array(places, pa.int32()),
+                 pa.nulls(n_entries, pa.int64()), pa.nulls(n_entries, pa.list_(pa.int32()))],
                 names,
             )
 
@@ -156,6 +159,11 @@ def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
+def _classes_shared() -> Column:
+    """The most shingles that the sets ``l`` and ``r`` can share by their counts in each class."""
+    return sum(F.least(f"l.c{i}", f"r.c{i}") for i in range(CLASSES))
+
+
 def linked_documents(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -182,7 +190,7 @@ def linked_documents(
     frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(scanned.where("block is not null")))
     index = saved(
         texts.select("text").mapInArrow(
-            _index(width, percent, frequencies), "shingle long, set_id long, size long, others array<int>"
+            _index(width, percent, frequencies), "shingle long, set_id long, place int, size long, classes array<int>"
         ),
         "jaccard",
     )
@@ -200,38 +208,44 @@ def linked_documents(
 
 def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, percent: int) -> DataFrame:
     """Groups ``(node, component)`` of linked shingle sets, for the sets that have links."""
-    entries = index.where("shingle is not null").select("shingle", "set_id")
+    entries = index.where("shingle is not null").select("shingle", "set_id", "place")
     lists = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     shared = saved(
         entries.join(lists.where("low < high").select("shingle"), "shingle").distinct(), "jaccard"
     )
-    in_class = [
-        F.count(F.when(F.pmod("shingle", F.lit(CLASSES)) == i, True)).alias(f"c{i}") for i in range(CLASSES)
-    ]
     sizes = index.where("shingle is null").groupBy("set_id").agg(
-        F.max("size").alias("size"), F.max("others").alias("others")
+        F.max("size").alias("size"), F.max("classes").alias("classes")
     )
-    counts = [(F.col(f"c{i}") + F.col("others")[i]).cast("int").alias(f"c{i}") for i in range(CLASSES)]
-    sets = shared.groupBy("set_id").agg(*in_class).join(sizes, "set_id")
+    indexed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     sets = saved(
-        sets.select("set_id", "size", *counts)
-        .withColumn("reach", sum(F.col(f"c{i}") for i in range(CLASSES)).cast("long"))
-        .where(_similar(F.col("reach"), F.col("size"), F.col("reach"), percent)),
+        shared.groupBy("set_id").agg(F.count("*").alias("n_shared")).join(sizes, "set_id").select(
+            "set_id", "size", (indexed - F.col("n_shared")).alias("own"),
+            *(F.col("classes")[i].alias(f"c{i}") for i in range(CLASSES)),
+        ),
         "jaccard",
     )
-    postings = shared.join(sets.select("set_id", "size", "reach"), "set_id")
+    postings = shared.join(sets.select("set_id", "size", "own"), "set_id")
 
     leaders = postings.groupBy("shingle").agg(
-        F.min(F.struct((F.col("size") - F.col("reach")).alias("own"), F.xxhash64("set_id", "shingle").alias("tie"),
-                       "set_id", "size", "reach")).alias("leader")
+        F.min(F.struct("own", F.xxhash64("set_id", "shingle").alias("tie"), "set_id", "size", "place")).alias("leader")
+    )
+    # The listed shingle needn't be the first that the two share, so those before it count as well.
+    most = F.least("place", "leader.place") + F.least(
+        F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place")
     )
     led = (
         postings.join(leaders, "shingle")
         .where("set_id <> leader.set_id")
-        .where(_similar(F.least("reach", "leader.reach"), F.col("size"), F.col("leader.size"), percent))
+        .where(_similar(most, F.col("size"), F.col("leader.size"), percent))
         .select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b"))
         .distinct()
     )
+    led = (
+        led.join(sets.alias("l"), F.col("a") == F.col("l.set_id"))
+        .join(sets.alias("r"), F.col("b") == F.col("r.set_id"))
+        .where(_similar(_classes_shared(), F.col("l.size"), F.col("r.size"), percent))
+        .select("a", "b")
+    )
     links = _verified(texts, rows, led, width, percent)
     groups = connected_components(links)
 
@@ -240,13 +254,12 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
     )
     mixed = grouped.groupBy("shingle").agg(
         F.min("group").alias("low"), F.max("group").alias("high"),
-        F.min(F.struct((F.col("size") - F.col("reach")).alias("own"), F.xxhash64("set_id", "shingle").alias("tie"),
-                       "group")).getField("group").alias("main"),
+        F.min(F.struct("own", F.xxhash64("set_id", "shingle").alias("tie"), "group")).getField("group").alias("main"),
     )
     # A block holds a list's sets of like size: the sizes of two similar sets lie in one block or in neighbouring ones.
     step = math.log(100 / percent) * 1.001 if percent < 100 else 1e-9
     open_lists = saved(
-        grouped.select("shingle", "set_id", "group")
+        grouped.select("shingle", "set_id", "place", "group")
         .join(mixed.where("low < high").select("shingle", "main"), "shingle")
         .join(sets, "set_id")
         .withColumn("block", F.floor(F.log("size") / step)),
@@ -257,7 +270,8 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
         "block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1))
     ).alias("l")
     whole = open_lists.alias("r")
-    both = sum(F.least(f"l.c{i}", f"r.c{i}") for i in range(CLASSES))
+    # Two similar sets meet in the list of the first shingle that they share: there, only what follows it counts.
+    rest = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
     across = (
         outside.join(
             whole,
@@ -265,8 +279,8 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
             & (F.col("l.block") == F.col("r.block"))
             & (F.col("l.group") != F.col("r.group"))
             & ((F.col("r.group") == F.col("r.main")) | (F.col("l.set_id") < F.col("r.set_id")))
-            & _similar(F.least("l.reach", "r.reach"), F.col("l.size"), F.col("r.size"), percent)
-            & _similar(both, F.col("l.size"), F.col("r.size"), percent),
+            & _similar(rest, F.col("l.size"), F.col("r.size"), percent)
+            & _similar(_classes_shared(), F.col("l.size"), F.col("r.size"), percent),
         )
         .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
         .distinct()

@@ -57,5 +57,19 @@ def test_groups_of_near_copies_match_all_pairs(spark):
     assert result(spark.createDataFrame(rows, SCHEMA)) == brute_force(rows)
 
 
+def test_texts_with_words_appended_or_cut_off(spark):
+    rows = []
+    for i in range(30):
+        words = prose(84 + i, 2000 + i).split()
+        rows += [
+            (10 * i, " ".join(words), "s"),
+            (10 * i + 1, " ".join([*words, *prose(10 + i % 12, 3000 + i).split()]), "s"),
+            (10 * i + 2, " ".join(words[: len(words) - 8 - i % 10]), "s"),
+        ]
+    expected = brute_force(rows)
+    assert sum(doc != component for doc, _, component in expected) > 30
+    assert result(spark.createDataFrame(rows, SCHEMA)) == expected
+
+
 def test_empty_table(spark):
     assert linked_documents(spark.createDataFrame([], SCHEMA)).collect() == []
