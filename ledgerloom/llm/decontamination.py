@@ -105,8 +105,12 @@ def find_items(words: np.ndarray, items: Items, threshold: float) -> list[tuple[
             if min(len(item), items.least) != width:
                 continue
             starts = np.unique(at[owners == number])
-            # Each distinct seed adds at most ``width`` covered words.
-            if width * len(np.unique(seeds[starts])) < threshold * len(item):
+            # Passages cover only words of the item that lie under a matching seed, wherever it occurs in the item.
+            matching = np.flatnonzero(np.isin(shingle_hashes(item, width), seeds[starts]))
+            under = np.zeros(len(item), bool)
+            for step in range(width):
+                under[matching + step] = True
+            if np.count_nonzero(under) < threshold * len(item):
                 continue
             # Only the words under seeds can match; a word that occurs nowhere else keeps the parts between them apart.
             inside = np.zeros(len(words) + 1, bool)

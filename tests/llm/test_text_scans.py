@@ -143,6 +143,13 @@ def test_reordered_passages_leak(spark):
     assert leaked_items(documents(spark, rows), tests.limit(0)).collect() == []
 
 
+def test_repetitive_items_leak(spark):
+    items = [(1, "la " * 40), (2, "0 1 1 0 " * 15), (3, "never " * 30 + prose(40, 3))]
+    rows = [(10 + i, f"{prose(30, i)} {text} {prose(30, 50 + i)}", "s") for i, text in items] + [(20, prose(90, 9) + " la la la la", "s")]
+    found = leaked_items(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(11, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0)]
+
+
 PAGE = """<!doctype html><html><head><title>T</title><script>var a = "</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><a href=/>Home</a></nav><div class="ad">Buy this now</div>
 <article><header><h1>Title &amp; more</h1></header><p>First  block<br>with <b>bold</b> words.<aside>Side</aside>
