@@ -98,14 +98,36 @@ def _marked(about: str) -> set[str]:
     return {part.lower() for part in _PARTS.findall(values)}
 
 
+def _main_article(found: list[tuple[str, str, str]], ends: Mapping[int, int]) -> int:
+    """Where the article with the most words of its own begins, or the main element if no article has any; else -1."""
+    words: dict[int, int] = {}
+    around: list[int] = []
+    for i, (name, value, _) in enumerate(found):
+        while around and ends.get(around[-1], i) < i:
+            around.pop()
+        if name in ARTICLES and not value:
+            around.append(i)
+            words[i] = 0
+        elif not name and around:
+            words[around[-1]] += len(value.split())
+    return max(words, key=lambda i: (words[i] > 0 and found[i][0] == "article", words[i]), default=-1)
+
+
 def content_tokens(page: str) -> list[tuple[str, str, str]]:
-    """The page's tokens without elements that are marked as something else than main text."""
+    """The page's tokens without elements that are marked as something else than main text.
+
+    Classes, ids and roles of the elements around the main article speak of the
+    page's layout (``has-sidebar``) and don't count. Smaller articles may be
+    comments or teasers, so the elements around them are judged like any other.
+    """
     found = tokens(page)
     ends, kept, i, article_end = _element_ends(found), [], 0, -1
+    main_article = _main_article(found, ends)
     while i < len(found):
         name, end, about = found[i]
         if name and not end:
-            parts = _marked(about) if "=" in about else set()
+            layout = i < main_article < ends.get(i, -1)
+            parts = _marked(about) if "=" in about and not layout else set()
             inside = i < article_end
             other = name in LEFT_OUT or parts & MARKS or (about and _HIDDEN.search(about))
             if not inside and (name in HEADERS or parts & HEADERS):

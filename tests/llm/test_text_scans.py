@@ -169,3 +169,15 @@ def test_main_text_without_page_furniture(spark):
     )
     assert fitted_weights(df.limit(0)) == DEFAULT_WEIGHTS
     assert main_text(PAGE, DEFAULT_WEIGHTS) == expected
+
+
+def test_layout_marks_around_the_article_keep_it():
+    expected = main_text(PAGE, DEFAULT_WEIGHTS)
+    side = "<div class='sidebar'><p>Other things to read on this site</p></div>"
+    teasers = "<div class='related'><article><p>A teaser of another text</p></article></div>"
+    for about in ("class='layout has-sidebar'", "class='site-content no-sidebar'", "id='page' class='menu-closed'", "class=fixed-header"):
+        page = PAGE.replace("<article>", f"<div {about}><main><div {about}><article>")
+        page = page.replace("</article>", f"</article></div>{side}{teasers}</main></div>")
+        assert main_text(page, DEFAULT_WEIGHTS) == expected
+    page = PAGE.replace("<article>", "<div class='has-sidebar'><main>").replace("</article>", "</main></div>")
+    assert main_text(page, DEFAULT_WEIGHTS) == expected
