@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.mixing import mixed
-from ledgerloom.llm.quality import NOT_SPACE, passed
+from ledgerloom.llm.quality import NOT_SPACE, Rule, ordered_rules, passed, standard_rules
 from ledgerloom.llm.storage import saved
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.plans.common import run_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Short texts may be good ones; texts without words go."""
-    return passed(docs, min_words=1, max_repeat_percent=90)
+    """Documents that pass the quality rules. Short texts may be good ones; texts without words go.
+
+    From 50 words on, at most half of the words may lie in repeated windows; in shorter texts nine tenths.
+    """
+    repeats = Rule("over half of the words of a longer text repeat", F.expr("n_words >= 50 AND 2 * n_repeat_words > n_words"))
+    rules = ordered_rules(docs, [*standard_rules(), repeats])
+    return passed(docs, rules=rules, min_words=1, max_repeat_percent=90)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
