@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import leaked_items
+from ledgerloom.llm.fill_in_middle import fill_in_middle, restored
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.licenses import license_evidence
 from ledgerloom.llm.main_text import main_texts
 from ledgerloom.llm.mixing import mixed
 from ledgerloom.llm.quality import NOT_SPACE, assessed
+from ledgerloom.llm.search import best_documents
 from ledgerloom.llm.secrets import joined_spans, secrets
 from ledgerloom.llm.storage import saved
 from ledgerloom.llm.token_counts import token_counts as counted
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.llm.warc import read_archives, write_archives
+from ledgerloom.llm.word_bpe import decoded, encoded
 from ledgerloom.plans.common import run_folder
 
 
@@ -98,3 +101,25 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "page_archives")
     write_archives(table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document with checksums of the new and of the restored text."""
+    return fill_in_middle(table(spark, data_dir, "documents")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's word tokens, and the checksum of the text decoded from them."""
+    return decoded(encoded(table(spark, data_dir, "documents"))).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
