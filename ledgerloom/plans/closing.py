@@ -18,9 +18,11 @@ from ledgerloom.plans.common import (
     JOURNAL_SQL,
     SIGNED_SQL,
     ledger_journal,
+    output_path,
     tables,
 )
 from ledgerloom.plans import subledgers
+from ledgerloom.plans.ledger import balance_store, posted_balances
 
 CLOSING_YEAR = 2024
 RETAINED_EARNINGS = "320000"
@@ -57,25 +59,23 @@ def apply_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return close.apply_entries(bal, close.closing_postings(bal, CLOSING_YEAR, RETAINED_EARNINGS))
 
 
-def cumulative_balances(t, through_year: int = CLOSING_YEAR) -> DataFrame:
-    j = ledger_journal(t, header_cols=()).where(F.col("fiscal_year") <= through_year)
-    return close.account_balances(j, t.dimension("companies"), t.dimension("accounts"))
-
-
-def carry_forward_of(t) -> DataFrame:
-    return close.carry_forward(cumulative_balances(t), RETAINED_EARNINGS, CLOSING_YEAR + 1)
-
-
 def carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening balances of 2025, written to the ledger's period-0 balances."""
-    from ledgerloom.plans.ledger import write_period_balances
-    from ledgerloom.plans.common import output_path
+    """Post the journal to the ledger table and carry balances into its 2025 opening periods.
 
+    The openings are derived from the posted balances and merged into the same
+    table, which rewrites only the company-years that open. Returns them as stored.
+    """
     t = tables(spark, data_dir)
-    opening = carry_forward_of(t).withColumn("record_type", F.lit("0"))
-    path = output_path(spark, "carry_forward", "period_balances", data_dir)
-    written = write_period_balances(spark, opening, path, ["fiscal_year", "company"])
-    return written.select("company", "fiscal_year", "account", "period", "amount")
+    ledger = balance_store(spark, output_path(spark, "carry_forward", "ledger", data_dir))
+    ledger.replace(posted_balances(t))
+    closed = ledger.read().where(F.col("fiscal_year") <= CLOSING_YEAR).withColumn("dc", F.lit("S"))
+    opening = close.carry_forward(
+        close.account_balances(closed, t.dimension("companies"), t.dimension("accounts")), RETAINED_EARNINGS, CLOSING_YEAR + 1
+    )
+    ledger.merge(opening.withColumn("record_type", F.lit("0")), lambda old, new: old.unionByName(new.select(old.columns)))
+    return ledger.read().where((F.col("fiscal_year") == CLOSING_YEAR + 1) & (F.col("period") == 0)).select(
+        "company", "fiscal_year", "account", "period", "amount"
+    )
 
 
 def balance_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:

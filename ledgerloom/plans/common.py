@@ -112,20 +112,6 @@ def write_table(df: DataFrame, path: str, partition_by=(), fmt: str = "parquet")
     writer.save(path)
 
 
-def stored_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions of a table kept at ``path``, oldest first; none if it was never written."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        return []
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    return sorted(
-        int(name[1:]) for name in names
-        if name[:1] == "v" and name[1:].isdigit()
-        and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS"))
-    )
-
-
 def read_back(spark: SparkSession, path: str, schema, columns) -> DataFrame:
     """Read a written dataset with its declared schema, columns in the given order."""
     return spark.read.schema(schema).parquet(path).select(*columns)

@@ -21,6 +21,7 @@ from ledgerloom.plans.common import (
     write_table,
 )
 from ledgerloom.sources.schemas import PERIOD_BALANCES, PERIOD_COLUMNS
+from ledgerloom.sources.store import PartitionStore
 
 BALANCE_COLUMNS = ["company", "fiscal_year", "account", "record_type", "period", "amount"]
 
@@ -29,6 +30,11 @@ def posted_balances(t) -> DataFrame:
     return ledger.post_to_ledger(ledger_journal(t, header_cols=("period",)))
 
 
+def balance_store(spark: SparkSession, path: str) -> PartitionStore:
+    """The ledger table at ``path``: long period balances that change by company and year."""
+    return PartitionStore(spark, path, PERIOD_BALANCES, ["company", "fiscal_year"])
+
+
 def write_period_balances(spark: SparkSession, balances: DataFrame, path: str, partition_by) -> DataFrame:
     """Write long balances, one folder per partition value, and read them back."""
     write_table(balances, path, partition_by)

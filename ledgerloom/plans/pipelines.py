@@ -24,11 +24,11 @@ from ledgerloom.plans.common import (
     output_path,
     read_back,
     run_concurrently,
-    stored_versions,
     tables,
     write_table,
 )
 from ledgerloom.sources.schemas import PERIOD_BALANCES, TOTAL
+from ledgerloom.sources.store import PartitionStore
 
 CLOSING_YEAR = 2024
 RETAINED_EARNINGS = "320000"
@@ -73,17 +73,12 @@ UPSERT_COLUMNS = [
 def upsert_journal(spark: SparkSession, changes: DataFrame, headers: DataFrame, path: str) -> DataFrame:
     """Merge journal changes into the keyed ledger table at ``path``.
 
-    Each merge writes a new version ``v<number>`` beside the earlier ones. Readers
-    take the newest complete version, so a merge that stops halfway loses nothing.
+    Only the fiscal years in which something changes are written again (see ``PartitionStore``).
     """
-    versions = stored_versions(spark, path)
     changes = changes.select(*UPSERT_COLUMNS)
-    existing = read_back(spark, f"{path}/v{versions[-1]}", changes.schema, UPSERT_COLUMNS) if versions else None
-    merged = ingest.merge_latest(existing, changes)
-    new = f"{path}/v{versions[-1] + 1 if versions else 1}"
-    write_table(merged, new, ["fiscal_year"])
-    stored = read_back(spark, new, changes.schema, UPSERT_COLUMNS)
-    return ingest.reversal_flags(stored, headers)
+    store = PartitionStore(spark, path, changes.schema, ["fiscal_year"])
+    store.merge(changes, ingest.merge_latest)
+    return ingest.reversal_flags(store.read(), headers)
 
 
 def journal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

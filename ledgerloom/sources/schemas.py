@@ -226,6 +226,8 @@ ENTRIES = T.StructType(
     ]
 )
 
+EXCHANGE_RATES = _fields(("from_currency", S), ("to_currency", S), ("valid_from", D), ("rate", RATE))
+
 TABLES: dict[str, T.StructType] = {
     "companies": COMPANIES,
     "accounts": ACCOUNTS,
@@ -241,7 +243,8 @@ TABLES: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES,
     "assets": ASSETS,
     "service_schedules": SERVICE_SCHEDULES,
+    "exchange_rates": EXCHANGE_RATES,
 }
 
 # Master tables whose size does not grow with the ledger; they are broadcast.
-FIXED_SIZE = {"companies": 10_000, "accounts": 1_000_000, "account_texts": 5_000_000}
+FIXED_SIZE = {"companies": 10_000, "accounts": 1_000_000, "account_texts": 5_000_000, "exchange_rates": 1_000_000}

@@ -13,7 +13,7 @@ TABLES = [
     "companies", "accounts", "account_texts", "customer_master", "journal_headers",
     "journal_lines", "gl_balances", "open_items", "goods_movements", "invoice_headers",
     "invoice_lines", "assets", "open_vendor_items",
-    "service_schedules",
+    "service_schedules", "exchange_rates",
 ]
 
 

@@ -236,11 +236,3 @@ def test_company_codes_of_digits_stay_strings(spark, tmp_path):
     stored = frame(spark, "company string, fiscal_year int, amount int", [("0100", 2024, 1)])
     common.write_table(stored, path, ["company", "fiscal_year"])
     assert [tuple(r) for r in common.read_back(spark, path, stored.schema, stored.columns).collect()] == [("0100", 2024, 1)]
-
-
-def test_an_unfinished_version_is_ignored(spark, tmp_path):
-    path = str(tmp_path / "table")
-    assert common.stored_versions(spark, path) == []
-    common.write_table(spark.range(1), f"{path}/v1")
-    (tmp_path / "table" / "v2").mkdir()
-    assert common.stored_versions(spark, path) == [1]
