@@ -8,11 +8,14 @@ the stored step, not from the raw journal.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import credit_part, debit_part, sum_total, total, valid_dc
-from ledgerloom.operators import checks, close, entries, ingest
+from ledgerloom.operators import checks, close, entries, ingest, versions
 from ledgerloom.operators import dimensions as dims
 from ledgerloom.operators import trial_balance as tb
 from ledgerloom.operators.journal import DOC_KEY, LINE_KEY, journal
@@ -29,6 +32,7 @@ from ledgerloom.plans.common import (
 )
 from ledgerloom.sources.schemas import PERIOD_BALANCES, TOTAL
 from ledgerloom.sources.store import PartitionStore
+from ledgerloom.sources.tables import LedgerTables
 
 CLOSING_YEAR = 2024
 RETAINED_EARNINGS = "320000"
@@ -172,25 +176,26 @@ def year_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def close_package_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the 2024 close package and report the rows written per dataset and company.
-
-    Datasets: the chart trial balance, the closing entries and the balance
-    summary of companies with journal lines in 2024; each is Parquet
-    partitioned by company and overwritten on every run.
-    """
-    t = tables(spark, data_dir)
-    companies = t.dimension("companies")
+def close_package(t: LedgerTables) -> dict[str, DataFrame]:
+    """The 2024 close package: chart trial balance, closing entries, and summary of companies with lines in 2024."""
     from ledgerloom.plans import closing
 
     check = dims.known_companies(
-        balances.balance_check_of(t).where(F.col("fiscal_year") == CLOSING_YEAR), companies
+        balances.balance_check_of(t).where(F.col("fiscal_year") == CLOSING_YEAR), t.dimension("companies")
     )
-    datasets = {
+    return {
         "trial_balance": balances.chart_trial_balance_of(t, CLOSING_YEAR),
         "closing_entries": closing.closing_entries_of(t, CLOSING_YEAR),
         "summary": checks.balance_summary(check),
     }
+
+
+def close_package_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 2024 close package and report the rows written per dataset and company.
+
+    Each dataset is Parquet partitioned by company and overwritten on every run.
+    """
+    datasets = close_package(tables(spark, data_dir))
     paths = {name: output_path(spark, "close_package_export", name, data_dir) for name in datasets}
     # The three datasets are independent and are written side by side.
     run_concurrently(*[lambda n=name: write_table(datasets[n], paths[n], ["company"]) for name in datasets])
@@ -202,6 +207,49 @@ def close_package_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+PACKAGE_BUCKETS = 16
+REPORTED_ON = dt.date(2025, 4, 30)
+
+#: Name and amount of the rows of each dataset of the package.
+PACKAGE_ITEMS = {
+    "trial_balance": ("account", "net"),
+    "closing_entries": ("account", "debit - credit"),
+    "summary": ("item", "amount"),
+}
+
+
+def package_changes(
+    spark: SparkSession, earlier: dict[str, DataFrame], later: dict[str, DataFrame], folder: str, buckets: int = PACKAGE_BUCKETS
+) -> DataFrame:
+    """Store two versions of the close package below ``folder`` and list the rows that differ."""
+
+    def store(version: str, name: str, df: DataFrame) -> DataFrame:
+        item, amount = PACKAGE_ITEMS[name]
+        rows = df.withColumnRenamed(item, "item").withColumn("counted", total(F.expr(amount)))
+        path = f"{folder}/{version}/{name}"
+        write_table(versions.in_buckets(rows, ["company", "item"], buckets), path, [versions.BUCKET])
+        return spark.read.parquet(path)
+
+    def compare(name: str) -> DataFrame:
+        old, new = store("earlier", name, earlier[name]), store("later", name, later[name])
+        differing = versions.differing_buckets(versions.bucket_checksums(old), versions.bucket_checksums(new))
+        return versions.changed_rows(old, new, ["company", "item"], differing).select(
+            F.lit(name).alias("dataset"), "company", "item", "change",
+            F.col("old.counted").alias("old_amount"), F.col("new.counted").alias("new_amount"),
+        )
+
+    first, *others = run_concurrently(*[lambda n=name: compare(n) for name in PACKAGE_ITEMS])
+    return reduce(DataFrame.unionByName, others, first)
+
+
+def close_package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in the 2024 close package since the documents entered by the end of April 2025."""
+    t = tables(spark, data_dir)
+    then = t.replacing(journal_headers=t.journal_headers.where(F.to_date("entered_at") <= F.lit(REPORTED_ON)))
+    folder = output_path(spark, "close_package_changes", "versions", data_dir)
+    return package_changes(spark, close_package(then), close_package(t), folder)
+
+
 JOURNAL_UPSERT_SQL = f"""
 WITH j AS ({JOURNAL_SQL}),
 r AS (SELECT DISTINCT company, fiscal_year, reversal_of AS doc_no FROM journal_headers
@@ -252,3 +300,28 @@ UNION ALL SELECT 'summary', company, count(*) FROM su
 
 
 CLOSE_PACKAGE_EXPORT_SQL = _close_package_sql()
+
+
+def _close_package_changes_sql() -> str:
+    from ledgerloom.plans import closing
+
+    def version(headers: str) -> str:
+        parts = [
+            f"SELECT 'trial_balance' AS dataset, company, account AS item, net AS amount, (description, fs_group, debit, credit, currency) AS rest FROM ({balances.CHART_TRIAL_BALANCE_SQL})",
+            f"SELECT 'closing_entries', company, account, debit - credit, ('', '', debit, credit, '') FROM ({closing.CLOSE_PROFIT_AND_LOSS_SQL})",
+            f"SELECT 'summary', company, item, amount, (display_value, '', 0, 0, '') FROM ({balances.BALANCE_SUMMARY_SQL})"
+            f" WHERE fiscal_year = {CLOSING_YEAR} AND company IN (SELECT company FROM companies)",
+        ]
+        return " UNION ALL ".join(parts).replace("FROM journal_headers", f"FROM {headers}")
+
+    then = f"(SELECT * FROM journal_headers WHERE entered_at::DATE <= DATE '{REPORTED_ON}')"
+    return f"""
+SELECT dataset, company, item,
+       CASE WHEN o.rest IS NULL THEN 'added' WHEN n.rest IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.amount AS old_amount, n.amount AS new_amount
+FROM ({version(then)}) o FULL JOIN ({version("journal_headers")}) n USING (dataset, company, item)
+WHERE o.rest IS NULL OR n.rest IS NULL OR o.amount IS DISTINCT FROM n.amount OR o.rest IS DISTINCT FROM n.rest
+"""
+
+
+CLOSE_PACKAGE_CHANGES_SQL = _close_package_changes_sql()

@@ -99,6 +99,12 @@ class LedgerTables:
             self._dimensions[name] = F.broadcast(df) if _SIZE_CHECKS[key] else df
         return self._dimensions[name]
 
+    def replacing(self, **frames: DataFrame) -> LedgerTables:
+        """The same tables with the given ones in place of the stored ones."""
+        other = LedgerTables(self.spark, self.base_dir, self.fmt)
+        other._frames = self._frames | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.table(name)
