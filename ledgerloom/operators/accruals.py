@@ -141,6 +141,27 @@ def month_entries(services: DataFrame, companies: DataFrame, period_end: dt.date
     ).where("amount <> 0")
 
 
+def entry_documents(entries: DataFrame, companies: DataFrame, period_end: dt.date, label: str) -> DataFrame:
+    """Nested entries, one per service item, from ``month_entries``; a negative amount changes sides."""
+    size, zero = F.abs("amount").cast(MONEY), F.lit(Decimal("0.00")).cast(MONEY)
+    back = F.col("amount") < 0
+
+    def posting(account: Column, debit: Column, credit: Column) -> Column:
+        return F.struct(
+            account.alias("account"), F.lit(None).cast("string").alias("name"), debit.alias("debit"), credit.alias("credit")
+        )
+
+    dated = entries.select(
+        "company", F.lit(None).cast("int").alias("fiscal_year"), F.col("item").alias("doc_no"),
+        F.concat(F.lit(label + " "), F.col("item")).alias("description"), F.lit(period_end).alias("entry_date"),
+        F.array(
+            posting(F.when(back, F.col("credit_account")).otherwise(F.col("debit_account")), size, zero),
+            posting(F.when(back, F.col("debit_account")).otherwise(F.col("credit_account")), zero, size),
+        ).alias("postings"),
+    ).select([F.col(f.name).cast(f.dataType) for f in ENTRIES.fields])
+    return in_own_fiscal_year(dated, companies)
+
+
 def entry_totals(entries: DataFrame) -> DataFrame:
     """Accruals and deferrals per company and account from ``month_entries``, debit positive."""
     sides = F.explode(F.array(

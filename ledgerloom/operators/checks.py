@@ -193,12 +193,14 @@ def document_number_gaps(headers: DataFrame, bucket: int = GAP_BUCKET) -> DataFr
     within fixed-width number buckets (a window per group and bucket), and across
     buckets by pairing each bucket's smallest number with the largest number of
     the previous non-empty bucket (a window over the much smaller bucket table).
+    Numbers may have up to 38 digits; the job fails on longer ones, and where a gap
+    ends beyond the range of a bigint.
     """
     group = ["company", "fiscal_year", "doc_type"]
     numbers = (
         headers.select(
             *group,
-            F.when(F.col("doc_no").rlike("^[0-9]+$"), F.col("doc_no").try_cast("bigint")).alias("n"),
+            F.when(F.col("doc_no").rlike("^[0-9]+$"), F.col("doc_no").cast("decimal(38,0)")).alias("n"),
         )
         .where(F.col("n").isNotNull())
         .distinct()

@@ -161,13 +161,16 @@ def month_end_close(
         month = dims.known_companies(j.where(F.col("posting_date").between(F.lit(first), F.lit(last))), companies)
         write_table(ledger.post_to_ledger(month), path("posted"))
 
+    def month_of(kind: str, label: str) -> DataFrame:
+        # Only the month's own change, as the months before have booked theirs.
+        changes = accruals.month_entries(t.service_schedules, companies, period_end).where(F.col("kind") == kind)
+        return accruals.entry_documents(changes, companies, period_end, label)
+
     def accrue() -> None:
-        schedule = accruals.accrual_schedule(t.service_schedules, period_end)
-        write_table(accruals.accrual_entries(schedule, companies, period_end), path("accruals"))
+        write_table(month_of("A", "Accrual"), path("accruals"))
 
     def release() -> None:
-        schedule = accruals.deferral_schedule(t.service_schedules, period_end)
-        write_table(accruals.deferral_entries(schedule, companies, period_end), path("deferrals"))
+        write_table(month_of("D", "Deferral release"), path("deferrals"))
 
     def depreciate() -> None:
         write_table(assets.depreciation_run(t.assets, companies, "01", first, first), path("depreciation_charges"))

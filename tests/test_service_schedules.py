@@ -5,7 +5,9 @@ import pytest
 
 from builders import frame, sample_master
 from ledgerloom.operators import accruals
+from ledgerloom.operators.entries import postings_of
 from ledgerloom.plans import schedules
+from ledgerloom.plans.common import tables
 from ledgerloom.sources import schemas
 from oracle import assert_same
 
@@ -73,3 +75,32 @@ def test_a_month_posts_what_became_due_in_it(spark):
 def test_adjusted_trial_balance_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(schedules.adjusted_trial_balance(spark, data_dir), data_dir, schedules.ADJUSTED_TRIAL_BALANCE_SQL)
+
+
+def booked(services, companies, end):
+    """Debits less credits per company and account of a month's entries."""
+    rows = {}
+    changes = accruals.month_entries(services, companies, end)
+    for r in postings_of(accruals.entry_documents(changes, companies, end, "x")).collect():
+        assert r.debit >= 0 and r.credit >= 0
+        rows[r.company, r.account] = rows.get((r.company, r.account), 0) + r.debit - r.credit
+    return {key: value for key, value in rows.items() if value}
+
+
+def test_closed_months_book_each_earned_day_once(spark):
+    day = dt.date
+    services = frame(spark, schemas.SERVICE_SCHEDULES, [
+        service("over three months", "A", day(2025, 1, 20), day(2025, 3, 15), "55.00", None),
+        service("billed in the second", "A", day(2025, 1, 1), day(2025, 1, 31), "31.00", day(2025, 2, 3)),
+    ])
+    companies, _, _ = sample_master(spark, fy_start=4)
+    months = [booked(services, companies, end) for end in (day(2025, 1, 31), day(2025, 2, 28), END)]
+    assert [m["KC01", "510000"] for m in months] == [D("43.00"), D("-3.00"), D("15.00")]
+
+
+def test_month_end_entries_agree_with_the_adjusted_trial_balance(spark, tiny_dir):
+    t = tables(spark, tiny_dir)
+    end = schedules.MONTH_END
+    sums = accruals.entry_totals(accruals.month_entries(t.service_schedules, t.companies, end)).collect()
+    expected = {(r.company, r.account): (r.accruals or 0) + (r.deferrals or 0) for r in sums}
+    assert booked(t.service_schedules, t.companies, end) == {key: value for key, value in expected.items() if value}
