@@ -15,7 +15,7 @@ from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.mixing import mixed
 from ledgerloom.llm.quality import NOT_SPACE, Rule, ordered_rules, passed, standard_rules
-from ledgerloom.llm.storage import saved
+from ledgerloom.llm.storage import saved, scratch
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.plans.common import run_folder
 
@@ -79,11 +79,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is a Parquet table in the shared folder."""
+    """Apply all stages to ``documents``; each stage's result is a Parquet table in the shared folder.
+
+    What a stage stores on its way is deleted once its result is written.
+    """
     folder = run_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (name, stage) in enumerate(STAGES):
         path = posixpath.join(folder, f"{number}-{name.replace(' ', '-')}")
-        stage(spark, docs, data_dir).write.parquet(path)
+        with scratch(spark):
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -30,14 +30,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.shingles import mix, shingle_sets
-from ledgerloom.llm.storage import saved
+from ledgerloom.llm.storage import saved, scratch
 
 #: Shingle frequencies are counted in 2**20 cells, whatever the size of the corpus: 4 MB to broadcast.
 CELL_BITS = 20
 _CELL_SHIFT = np.uint64(64 - CELL_BITS)
 _BLOCK_CELLS = 1 << 16
 #: Shingles are also counted in this many classes; two sets share at most the smaller count of each.
+#: A count is one byte, so counts from 255 on are equal.
 CLASSES = 32
+_PACKED = CLASSES // 8
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -113,7 +115,8 @@ def _index(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Recor
                 owners.append(set_id)
                 sizes.append(n)
                 repeats.append(indexed)
-                classes.append(np.bincount((shingles % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES))
+                counts = np.bincount((shingles % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+                classes.append(np.minimum(counts, 255).astype(np.uint8).view("<i8"))
             if not owners:
                 continue
             entries = np.concatenate(first).view(np.int64)
@@ -121,8 +124,8 @@ def _index(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Recor
             n_sets, n_entries = len(owners), len(entries)
             places = np.concatenate([np.arange(n) for n in repeats])
             counts = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, (n_sets + 1) * CLASSES, CLASSES), pa.int32()),
-                pa.array(np.concatenate(classes), pa.int32()),
+                pa.array(np.arange(0, (n_sets + 1) * _PACKED, _PACKED), pa.int32()),
+                pa.array(np.concatenate(classes), pa.int64()),
             )
             names = ["shingle", "set_id", "place", "size", "classes"]
             yield pa.RecordBatch.from_arrays(
@@ -132,7 +135,7 @@ def _index(width: int, percent: int, frequencies) -> Callable[[Iterator[pa.Recor
             )
             yield pa.RecordBatch.from_arrays(
                 [pa.array(entries), pa.array(np.repeat(ids, repeats)), pa.array(places, pa.int32()),
-                 pa.nulls(n_entries, pa.int64()), pa.nulls(n_entries, pa.list_(pa.int32()))],
+                 pa.nulls(n_entries, pa.int64()), pa.nulls(n_entries, pa.list_(pa.int64()))],
                 names,
             )
 
@@ -159,9 +162,16 @@ def _similar(shared: Column, size_a: Column, size_b: Column, percent: int) -> Co
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
-def _classes_shared() -> Column:
-    """The most shingles that the sets ``l`` and ``r`` can share by their counts in each class."""
-    return sum(F.least(f"l.c{i}", f"r.c{i}") for i in range(CLASSES))
+def _similar_classes(percent: int) -> Column:
+    """Whether the sets ``l`` and ``r`` can be similar by their counts in each class."""
+
+    def count(side: str, number: int) -> Column:
+        return F.shiftrightunsigned(f"{side}.c{number // 8}", 8 * (number % 8)).bitwiseAND(F.lit(255))
+
+    shared = sum(F.least(count("l", i), count("r", i)) for i in range(CLASSES))
+    # In two large sets the counts may be higher than a byte tells.
+    large = (F.col("l.size") > 255 * CLASSES) & (F.col("r.size") > 255 * CLASSES)
+    return large | _similar(shared, F.col("l.size"), F.col("r.size"), percent)
 
 
 def linked_documents(
@@ -187,14 +197,10 @@ def linked_documents(
         "jaccard",
     )
     rows = scanned.where("block is null").select("doc_id", "n_shingles", "set_id")
-    frequencies = texts.sparkSession.sparkContext.broadcast(_frequencies(scanned.where("block is not null")))
-    index = saved(
-        texts.select("text").mapInArrow(
-            _index(width, percent, frequencies), "shingle long, set_id long, place int, size long, classes array<int>"
-        ),
-        "jaccard",
-    )
-    groups = _groups(texts, rows, index, width, percent)
+    spark = texts.sparkSession
+    frequencies = spark.sparkContext.broadcast(_frequencies(scanned.where("block is not null")))
+    with scratch(spark) as keep:
+        groups = keep(_groups(texts, rows, frequencies, width, percent), "jaccard")
     rows = rows.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
     )
@@ -206,24 +212,37 @@ def linked_documents(
     )
 
 
-def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, percent: int) -> DataFrame:
+def _index_tables(texts: DataFrame, frequencies, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The index entries of shingles that several sets index, and the sets that have such entries."""
+    spark = texts.sparkSession
+    with scratch(spark) as keep:
+        index = saved(
+            texts.select("text").mapInArrow(
+                _index(width, percent, frequencies), "shingle long, set_id long, place int, size long, classes array<long>"
+            ),
+            "jaccard",
+        )
+        entries = index.where("shingle is not null").select("shingle", "set_id", "place")
+        lists = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+        shared = keep(entries.join(lists.where("low < high").select("shingle"), "shingle").distinct(), "jaccard")
+        sizes = index.where("shingle is null").groupBy("set_id").agg(
+            F.max("size").alias("size"), F.max("classes").alias("classes")
+        )
+        indexed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+        sets = keep(
+            shared.groupBy("set_id").agg(F.count("*").alias("n_shared")).join(sizes, "set_id").select(
+                "set_id", "size", (indexed - F.col("n_shared")).alias("own"),
+                *(F.col("classes")[i].alias(f"c{i}") for i in range(_PACKED)),
+            ),
+            "jaccard",
+        )
+    return shared, sets
+
+
+def _groups(texts: DataFrame, rows: DataFrame, frequencies, width: int, percent: int) -> DataFrame:
     """Groups ``(node, component)`` of linked shingle sets, for the sets that have links."""
-    entries = index.where("shingle is not null").select("shingle", "set_id", "place")
-    lists = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    shared = saved(
-        entries.join(lists.where("low < high").select("shingle"), "shingle").distinct(), "jaccard"
-    )
-    sizes = index.where("shingle is null").groupBy("set_id").agg(
-        F.max("size").alias("size"), F.max("classes").alias("classes")
-    )
-    indexed = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    sets = saved(
-        shared.groupBy("set_id").agg(F.count("*").alias("n_shared")).join(sizes, "set_id").select(
-            "set_id", "size", (indexed - F.col("n_shared")).alias("own"),
-            *(F.col("classes")[i].alias(f"c{i}") for i in range(CLASSES)),
-        ),
-        "jaccard",
-    )
+    spark = texts.sparkSession
+    shared, sets = _index_tables(texts, frequencies, width, percent)
     postings = shared.join(sets.select("set_id", "size", "own"), "set_id")
 
     leaders = postings.groupBy("shingle").agg(
@@ -243,11 +262,13 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
     led = (
         led.join(sets.alias("l"), F.col("a") == F.col("l.set_id"))
         .join(sets.alias("r"), F.col("b") == F.col("r.set_id"))
-        .where(_similar(_classes_shared(), F.col("l.size"), F.col("r.size"), percent))
+        .where(_similar_classes(percent))
         .select("a", "b")
     )
-    links = _verified(texts, rows, led, width, percent)
-    groups = connected_components(links)
+    with scratch(spark) as keep:
+        links = keep(_verified(texts, rows, led, width, percent), "jaccard")
+    with scratch(spark) as keep:
+        groups = keep(connected_components(links), "jaccard")
 
     grouped = postings.join(groups.toDF("set_id", "group"), "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id")
@@ -261,7 +282,7 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
     open_lists = saved(
         grouped.select("shingle", "set_id", "place", "group")
         .join(mixed.where("low < high").select("shingle", "main"), "shingle")
-        .join(sets, "set_id")
+        .join(sets.drop("own"), "set_id")
         .withColumn("block", F.floor(F.log("size") / step)),
         "jaccard",
     )
@@ -280,12 +301,13 @@ def _groups(texts: DataFrame, rows: DataFrame, index: DataFrame, width: int, per
             & (F.col("l.group") != F.col("r.group"))
             & ((F.col("r.group") == F.col("r.main")) | (F.col("l.set_id") < F.col("r.set_id")))
             & _similar(rest, F.col("l.size"), F.col("r.size"), percent)
-            & _similar(_classes_shared(), F.col("l.size"), F.col("r.size"), percent),
+            & _similar_classes(percent),
         )
         .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
         .distinct()
     )
-    more = _verified(texts, rows, across, width, percent)
+    with scratch(spark) as keep:
+        more = keep(_verified(texts, rows, across, width, percent), "jaccard")
     return connected_components(links.unionAll(more))
 
 
@@ -304,10 +326,9 @@ def _verified(texts: DataFrame, rows: DataFrame, pairs: DataFrame, width: int, p
         "jaccard",
     )
     shared = F.size(F.array_intersect("x", "y"))
-    return saved(
+    return (
         pairs.join(sets.toDF("a", "x"), "a")
         .join(sets.toDF("b", "y"), "b")
         .where(_similar(shared, F.size("x"), F.size("y"), percent))
-        .select("a", "b"),
-        "jaccard",
+        .select("a", "b")
     )
