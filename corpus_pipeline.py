@@ -15,7 +15,7 @@ from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
 from ledgerloom.llm.mixing import mixed
 from ledgerloom.llm.quality import NOT_SPACE, Rule, ordered_rules, passed, standard_rules
-from ledgerloom.llm.storage import saved, scratch
+from ledgerloom.llm.storage import scratch
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.plans.common import run_folder
 
@@ -35,7 +35,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Of rows that repeat an id and its text one stays. Rows without an id all stay.
     """
-    groups = saved(linked_documents(docs), "near_copies")
+    with scratch(spark) as keep:
+        groups = keep(linked_documents(docs), "near_copies")
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     left = docs.join(others, "doc_id", "left_anti")
@@ -47,7 +48,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't hold a benchmark item. Rows without an id all stay."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = saved(leaked_items(docs, benchmark), "leaks").select("doc_id").distinct()
+    with scratch(spark) as keep:
+        leaks = keep(leaked_items(docs, benchmark).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
