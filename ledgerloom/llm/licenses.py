@@ -8,7 +8,7 @@ only around them is the whole notice matched with a bounded number of errors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 
 import ahocorasick
@@ -36,11 +36,17 @@ NOTICES = {
     "mozilla public license": "mpl",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc by nd": "cc-by-nd",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 
+#: Words that tell licenses apart. Where a notice has them, they must stand in the text without an error.
+TELLING_WORDS = frozenset("gnu lesser general apache mit mozilla cc by nc nd sa attribution domain binary".split())
+
 #: One error is allowed for this many characters of a notice.
 CHARACTERS_PER_ERROR = 15
 
@@ -62,7 +68,7 @@ _WORD_BYTES = _word_bytes()
 
 @cache
 def _search(notices: tuple[tuple[str, str], ...]) -> tuple[ahocorasick.Automaton, list]:
-    """The automaton over all pieces, and each notice's pattern, label, length and allowed errors."""
+    """The automaton over all pieces, and each notice's pattern, label, length, allowed errors and telling words."""
     pieces: dict[str, list[tuple[int, int]]] = {}
     patterns = []
     for number, (notice, label) in enumerate(notices):
@@ -72,7 +78,7 @@ def _search(notices: tuple[tuple[str, str], ...]) -> tuple[ahocorasick.Automaton
         for start, stop in zip(cuts, cuts[1:]):
             pieces.setdefault(notice[start:stop], []).append((number, start))
         pattern = regex.compile(f"(?b)(?<= )(?:{regex.escape(notice, literal_spaces=True)}){{e<={errors}}}(?= )")
-        patterns.append((pattern, label, len(notice), errors))
+        patterns.append((pattern, label, len(notice), errors, TELLING_WORDS.intersection(notice.split())))
     automaton = ahocorasick.Automaton()
     for piece, places in pieces.items():
         automaton.add_word(piece, (len(piece), places))
@@ -81,23 +87,39 @@ def _search(notices: tuple[tuple[str, str], ...]) -> tuple[ahocorasick.Automaton
     return automaton, patterns
 
 
+def _word_numbers(line: str, offsets: Iterable[int]) -> dict[int, int]:
+    """For offsets of spaces, how many words end before each; the text is read once."""
+    numbers, at, count = {}, 0, 0
+    for offset in sorted(set(offsets)):
+        count += line.count(" ", at, offset)
+        numbers[offset], at = count, offset
+    return numbers
+
+
 def _fuzzy(line: str, notices: tuple[tuple[str, str], ...]) -> list[dict]:
-    """Notices in a normalized text, with the words they span and their number of errors."""
+    """Notices in a normalized text, with the words they span and their number of errors.
+
+    Of notices that lie within one another only the longest counts.
+    """
     automaton, patterns = _search(notices)
     found = {}
     if not patterns:
         return []
     for end, (size, places) in automaton.iter(line):
         for number, offset in places:
-            pattern, label, length, errors = patterns[number]
+            pattern, label, length, errors, telling = patterns[number]
             start = end + 1 - size - offset
             match = pattern.search(line, max(0, start - errors - 1), start + length + errors + 1)
-            if match:
-                found[number, match.start()] = (label, match.start(), match.end(), sum(match.fuzzy_counts))
+            if match and telling.issubset(match[0].split()):
+                found[number, match.start()] = (match.start(), match.end(), label, sum(match.fuzzy_counts))
+    kept: list[tuple[int, int, str, int]] = []
+    for notice in sorted(found.values(), key=lambda x: (x[0], -x[1], x[3], x[2])):
+        if not kept or notice[1] > kept[-1][1]:
+            kept.append(notice)
+    words = _word_numbers(line, [place - side for notice in kept for side, place in ((1, notice[0]), (0, notice[1]))])
     return [
-        {"label": label, "first_word": line.count(" ", 0, start) - 1,
-         "last_word": line.count(" ", 0, stop) - 1, "errors": errors}
-        for label, start, stop, errors in sorted(found.values(), key=lambda x: x[1:])
+        {"label": label, "first_word": words[start - 1], "last_word": words[stop] - 1, "errors": errors}
+        for start, stop, label, errors in kept
     ]
 
 
@@ -110,16 +132,17 @@ def scan_text(text: str | None, phrases: Mapping[str, str], notices: tuple[tuple
         wanted = f" {phrase} ".encode().decode("latin-1")
         at = line.find(wanted)
         while at >= 0:
-            starts.append(line.count(" ", 0, at))
+            starts.append(at)
             base.add(label)
             at = line.find(wanted, at + 1)
+    words_before = _word_numbers(line, starts)
     found = _fuzzy(line, notices)
     sure = [1.0] * bool(base) + [1 - x["errors"] / CHARACTERS_PER_ERROR for x in found]
     return {
         "n_words": len(words),
         "n_base": len(starts),
-        "first_word": min(starts, default=None),
-        "last_word": max(starts, default=None),
+        "first_word": min(words_before.values(), default=None),
+        "last_word": max(words_before.values(), default=None),
         "base_labels": ",".join(sorted(base)),
         "labels": ",".join(sorted(base | {x["label"] for x in found})),
         "score": max([0.0, *sure]),

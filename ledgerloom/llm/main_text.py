@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,10 +35,15 @@ LEFT_OUT = set(
 MARKS = set(
     "ad ads adv advert adverts advertisement advertising adsense banner sponsor sponsored promo promotion sidebar "
     "menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent gdpr notice notices alert comment "
-    "comments respond reply replies disqus discussion share sharing social related recommended newsletter subscribe "
+    "comments respond reply replies disqus discussion share sharing social recommended newsletter subscribe "
     "subscription signup login popup modal overlay widget toolbar pagination pager masthead complementary contentinfo "
     "search dialog".split()
 )
+#: What a related part must hold to be a list of other pages; a section on related work is text.
+RELATED = set("articles posts stories links items content news pages topics reading".split())
+#: A form or plain container with paragraphs and more than this share of the page's words is its layout, whatever it is called.
+LAYOUT_SHARE = 0.9
+CONTAINERS = set("form div section table tbody tr td center".split())
 #: Headers are left out unless they belong to an article.
 HEADERS = {"header"}
 ARTICLES = {"article", "main"}
@@ -47,6 +53,11 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that end an open paragraph when they begin.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre "
+    "section table ul".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that are as likely inside main text as in half of all pages, whatever the labelled pages show.
 PROSE_TAGS = INLINE | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre div section figure figcaption table tr td th tbody".split())
@@ -55,13 +66,15 @@ DEFAULT_WEIGHTS = {WORD: 0.7} | dict.fromkeys(sorted(PROSE_TAGS), 0.2)
 
 _RAW = "script|style|noscript|template|textarea|title|iframe|svg"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<about>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<about>(?:[^<>"']|"[^"]*"|'[^']*')*+|[^<>]*)>|<[!?][^<>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 _ABOUT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names like ``has-sidebar`` or ``no-menu`` tell how a page is laid out, not what the element is.
+_STATE = re.compile(r"(?<!\S)(?:has|no|with|without|is|not)[-_]\S+", re.IGNORECASE)
 
 
 def tokens(page: str) -> list[tuple[str, str, str]]:
@@ -85,7 +98,7 @@ def _element_ends(found: list[tuple[str, str, str]]) -> dict[int, int]:
         if not name or name in VOID:
             continue
         if not end:
-            if name == "p" and open_tags.get("p"):
+            if name in ENDS_PARAGRAPH and open_tags.get("p"):
                 ends[open_tags["p"].pop()] = i - 1
             open_tags.setdefault(name, []).append(i)
         elif open_tags.get(name):
@@ -95,7 +108,8 @@ def _element_ends(found: list[tuple[str, str, str]]) -> dict[int, int]:
 
 def _marked(about: str) -> set[str]:
     values = " ".join("".join(groups) for groups in _ABOUT.findall(about))
-    return {part.lower() for part in _PARTS.findall(values)}
+    parts = {part.lower() for part in _PARTS.findall(_STATE.sub("", values))}
+    return parts | {"sidebar"} if "related" in parts and (len(parts) == 1 or parts & RELATED) else parts
 
 
 def _main_article(found: list[tuple[str, str, str]], ends: Mapping[int, int]) -> int:
@@ -118,18 +132,25 @@ def content_tokens(page: str) -> list[tuple[str, str, str]]:
 
     Classes, ids and roles of the elements around the main article speak of the
     page's layout (``has-sidebar``) and don't count. Smaller articles may be
-    comments or teasers, so the elements around them are judged like any other.
+    comments or teasers, so the elements around them are judged like any other,
+    unless they hold nearly all of the page.
     """
     found = tokens(page)
     ends, kept, i, article_end = _element_ends(found), [], 0, -1
     main_article = _main_article(found, ends)
+    words = list(accumulate((0 if name else len(value.split()) for name, value, _ in found), initial=0))
+    paragraphs = list(accumulate((name == "p" and not end for name, end, _ in found), initial=0))
     while i < len(found):
         name, end, about = found[i]
         if name and not end:
-            layout = i < main_article < ends.get(i, -1)
+            last = ends.get(i, -1)
+            layout = i < main_article < last or (
+                name in CONTAINERS and paragraphs[last + 1] > paragraphs[i]
+                and words[last + 1] - words[i] > LAYOUT_SHARE * words[-1]
+            )
             parts = _marked(about) if "=" in about and not layout else set()
             inside = i < article_end
-            other = name in LEFT_OUT or parts & MARKS or (about and _HIDDEN.search(about))
+            other = (name in LEFT_OUT and not layout) or parts & MARKS or (about and _HIDDEN.search(about))
             if not inside and (name in HEADERS or parts & HEADERS):
                 other = True
             if other and name not in ("html", "body", *ARTICLES) and i in ends:

@@ -26,6 +26,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+#: Longer words, such as paragraphs without spaces, are counted each time.
+LONGEST_REMEMBERED = 64
 
 
 def zipf_vocabulary(model_file: str) -> list[tuple[str, float]]:
@@ -89,9 +91,11 @@ class UnigramCounter:
         for word in words:
             tokens = remembered.get(word)
             if tokens is None:
+                tokens = self._word(SPACE + word)
                 if len(remembered) >= REMEMBERED_WORDS:
                     remembered.clear()
-                tokens = remembered[word] = self._word(SPACE + word)
+                if len(word) <= LONGEST_REMEMBERED:
+                    remembered[word] = tokens
             total += tokens
         return total
 

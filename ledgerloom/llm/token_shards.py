@@ -36,6 +36,8 @@ MAGIC = b"TOKSHARD"
 SHARD_IDS = 16_000_000
 #: Chunks of text whose ids a Python worker remembers.
 REMEMBERED_CHUNKS = 1_000_000
+#: Longer chunks, such as paragraphs without spaces, are encoded each time.
+LONGEST_REMEMBERED = 64
 
 #: Unicode white space. Byte-level BPE never merges across it, except that a word keeps the one space before it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -53,7 +55,8 @@ class _Remembered(dict):
         if len(self) >= REMEMBERED_CHUNKS:
             self.clear()
         ids = np.array(self.tokenizer.encode(self.before + chunk, add_special_tokens=False).ids, self.kind).tobytes()
-        self[chunk] = ids
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
         return ids
 
 
@@ -62,14 +65,17 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) if added else "(?!)")
         self.kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.chunks = _Remembered(tokenizer, self.kind, "")
         self.after_space = _Remembered(tokenizer, self.kind, " ")
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as bytes of ``kind``."""
+        """The ids of a text as bytes of ``kind``. Texts with special tokens in them are encoded whole."""
+        if self.added.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         # Where all spaces are single ones between words, each begins a chunk, whatever line ends the chunk holds.
         plain = text and text[0] != " " != text[-1] and not (
             "  " in text or "\n " in text or " \n" in text or _RARE_WHITE.search(text)

@@ -1,11 +1,15 @@
 import random
 import re
+import time
 from collections import Counter
 
+import pytest
 from corpus import SCHEMA, documents, odd_rows, prose
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerloom.llm.decontamination import leaked_items, tiles
-from ledgerloom.llm.licenses import license_evidence
+from ledgerloom.llm.licenses import NOTICES, PHRASES, license_evidence, scan_text
 from ledgerloom.llm.main_text import DEFAULT_WEIGHTS, fitted_weights, main_text, main_texts
 from ledgerloom.llm.quality import assessed, ordered_rules, standard_rules
 from ledgerloom.llm.secrets import secrets
@@ -181,3 +185,51 @@ def test_layout_marks_around_the_article_keep_it():
         assert main_text(page, DEFAULT_WEIGHTS) == expected
     page = PAGE.replace("<article>", "<div class='has-sidebar'><main>").replace("</article>", "</main></div>")
     assert main_text(page, DEFAULT_WEIGHTS) == expected
+
+
+ARTICLE = "<p>{0}</p><p>{1}</p>".format(" ".join(["First words of the text."] * 9), " ".join(["More of the same story."] * 9))
+STORY = "\n".join([" ".join(["First words of the text."] * 9), " ".join(["More of the same story."] * 9)])
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form action='/page'><nav><a>Home</a></nav><div>{ARTICLE}</div></form></body>",
+    f"<body><div class='layout has-sidebar'><div>{ARTICLE}</div><aside>Other</aside></div></body>",
+    f"<body><div id='page' class='no-sidebar'>{ARTICLE}<div class='sidebar'>Other</div></div></body>",
+    f"<body><p class=ad>Buy this now<div>{ARTICLE}</div></body>",
+    f"<body><article>{ARTICLE}<div class='related-posts'>Other story</div></article></body>",
+])
+def test_layout_around_the_text_does_not_hide_it(page):
+    assert STORY in main_text(page, DEFAULT_WEIGHTS)
+    assert "Other" not in main_text(page, DEFAULT_WEIGHTS)
+
+
+def test_a_section_on_related_work_is_text():
+    page = f"<article>{ARTICLE}<section class='related-work'><p>Others did this before us in many ways.</p></section></article>"
+    assert main_text(page, DEFAULT_WEIGHTS) == f"{STORY}\nOthers did this before us in many ways."
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for part in ("<a ", "<a '", "<script ", "<p class=ad>x"):
+        main_text(part * 50_000, DEFAULT_WEIGHTS)
+    assert time.process_time() - start < 20
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY-ND.", "cc-by,cc-by-nd"), ("licensed under CC BY-NC", "cc-by,cc-by-nc"),
+    ("licensed under CC BY-NC-SA", "cc-by,cc-by-nc-sa"), ("Lisensed under CC BY-SA", "cc-by,cc-by-sa"),
+    ("released under the MS license", ""), ("releasd under the MIT license", "mit"), ("released under the WTF license", ""),
+])
+def test_words_that_tell_licenses_apart_must_be_exact(text, labels):
+    assert scan_text(text, PHRASES, tuple(NOTICES.items()))["labels"] == labels
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["MIT", "license", "CC", "by", "apache", "Licensé", "gnu general public", "x"])).map("-".join))
+def test_phrases_equal_comparing_every_place(text):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+    starts = [(i, label) for i in range(len(words)) for phrase, label in PHRASES.items() if words[i : i + len(phrase.split())] == phrase.split()]
+    got = scan_text(text, PHRASES, ())
+    assert (got["n_words"], got["n_base"]) == (len(words), len(starts))
+    assert (got["first_word"], got["last_word"]) == (min(starts)[0], max(starts)[0]) if starts else (None, None)
+    assert got["base_labels"] == ",".join(sorted({label for _, label in starts}))

@@ -48,6 +48,16 @@ def test_chunks_are_encoded_like_whole_texts(text):
 test_chunks_are_encoded_like_whole_texts.encoder = ChunkEncoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from(["<|endoftext|>", "a", " ", "<|", "endoftext", "|>", "é\n", " the end"])).map("".join))
+def test_special_tokens_in_texts_are_encoded_as_by_the_library(text):
+    encoder = test_chunks_are_encoded_like_whole_texts.encoder
+    assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == FRESH.encode(text, add_special_tokens=False).ids
+
+
+FRESH = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+
+
 def test_perfect_hash_fills_every_slot_once():
     keys = np.unique(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000))
     assert sorted(PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
