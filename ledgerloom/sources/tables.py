@@ -51,15 +51,6 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the join falls back to a shuffle
-    (sort-merge) join.
-    """
-    return F.broadcast(df) if within_rows(df, max_rows) else df
-
-
 # Size checks already made in this process, by (session, dataset path, limit).
 _SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
 
