@@ -81,10 +81,9 @@ def run_available(query_writer, checkpoint: str) -> None:
 
 
 def balances_stream(lines: DataFrame, headers: DataFrame, replay_window: str | None = None) -> DataFrame:
-    """Running actual balances per company, year, account and header period."""
-    h = distinct_headers(headers, ["period"])
+    """Running actual balances per company, year, account and header period; each header stands once in ``headers``."""
     deduped = drop_replays(lines.select(*LINE_KEY, "account", "dc", "amount"), LINE_KEY, replay_window)
-    joined = deduped.join(h, DOC_KEY).where(valid_dc())
+    joined = deduped.join(headers, DOC_KEY).where(valid_dc())
     return joined.groupBy(*BALANCE_KEY).agg(total(F.sum(signed())).alias("amount"))
 
 
@@ -113,6 +112,8 @@ def run_stream_balances(
     """
     lines = read_stream(spark, lines_path, schemas.JOURNAL_LINES, files_per_batch)
     changes = os.path.join(out_dir, "changes")
+    # Every micro-batch joins the headers, so they are de-duplicated once for all.
+    headers = distinct_headers(headers, ["period"]).checkpoint()
     writer = balances_stream(lines, headers, replay_window).writeStream.outputMode("update").foreachBatch(
         _batch_writer({changes: lambda b: b})
     )
