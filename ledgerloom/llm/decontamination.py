@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shingles import NO_LETTERS, shingle_hashes, word_hashes
+from ledgerloom.llm.shingles import NO_LETTERS, RunningHash, shingle_hashes, word_hashes
 
 #: Items are broadcast in blocks of at most about this many characters.
 BLOCK_CHARACTERS = 8_000_000
@@ -45,44 +45,78 @@ class Items:
         return cls(ids, words, joined[order], owners[order], least)
 
 
+class _FreeWords:
+    """Words of a text that no passage has taken yet, with a running hash of their windows."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.hashes = RunningHash(words)
+        self.free = np.ones(len(words), bool)
+
+    def take(self, start: int, width: int) -> None:
+        self.free[start : start + width] = False
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the windows of ``width`` free words."""
+        taken = np.zeros(len(self.free) + 1, np.int64)
+        np.cumsum(~self.free, out=taken[1:])
+        starts = np.flatnonzero(taken[width:] == taken[:-width])
+        return starts, self.hashes.windows(starts, width)
+
+
+def _shared(left: _FreeWords, right: _FreeWords, width: int) -> np.ndarray:
+    """Which of the windows on the left are also on the right."""
+    values, sought = left.windows(width)[1], np.sort(right.windows(width)[1])
+    if not len(sought):
+        return np.zeros(len(values), bool)
+    return sought[np.minimum(np.searchsorted(sought, values), len(sought) - 1)] == values
+
+
 def tiles(document: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two word sequences: ``(start in document, start in item, words)``, longest first.
 
     Passages don't overlap in either sequence. Of equally long ones the first in the
-    document is taken. Items shorter than ``least`` words match as a whole.
+    document is taken. Items shorter than ``least`` words match as a whole. A running
+    hash finds the greatest length at which the free words have a window in common, so
+    memory grows with the two lengths even where every word matches every other.
     """
     least = min(least, len(item))
     if not least or len(document) < least:
         return []
-    in_document, in_item = shingle_hashes(document, least), shingle_hashes(item, least)
-    places: dict[int, list[int]] = {}
-    for j, value in enumerate(in_item.tolist()):
-        places.setdefault(value, []).append(j)
-    pairs = [(i, j) for i in np.flatnonzero(np.isin(in_document, in_item)).tolist()
-             for j in places[int(in_document[i])]]
-    free_document, free_item = np.ones(len(document), bool), np.ones(len(item), bool)
+    left, right = _FreeWords(document), _FreeWords(item)
     found = []
-    while pairs:
-        # A pair whose words on its left also match only continues a longer passage.
-        known = set(pairs)
-        lengths: dict[tuple[int, int], int] = {}
-        for i, j in sorted(pairs, reverse=True):
-            lengths[i, j] = lengths[i + 1, j + 1] + 1 if (i + 1, j + 1) in lengths else least
-        matches = sorted((-lengths[i, j], i, j) for i, j in pairs if (i - 1, j - 1) not in known)
-        overlapped = 0
-        for length, i, j in matches:
-            length = -length
-            # What is left of an overlapped passage may be longer than this one, so it is measured again first.
-            if length < overlapped:
-                break
-            if free_document[i : i + length].all() and free_item[j : j + length].all():
-                free_document[i : i + length] = free_item[j : j + length] = False
-                found.append((i, j, length))
+    longest = min(len(document), len(item))
+    while longest >= least and _shared(left, right, least).any():
+        # A common window of some length holds common windows of all smaller ones.
+        low, high = least, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if _shared(left, right, middle).any():
+                low = middle
             else:
-                overlapped = length
-        pairs = [
-            (i, j) for i, j in pairs if free_document[i : i + least].all() and free_item[j : j + least].all()
-        ]
+                high = middle - 1
+        starts, values = left.windows(low)
+        places: dict[int, list[int]] = {}
+        for j, value in zip(*(x[::-1].tolist() for x in right.windows(low))):
+            places.setdefault(value, []).append(j)
+        common = _shared(left, right, low)
+        unused = len(np.unique(values[common]))
+        after = 0
+        for i, value in zip(starts[common].tolist(), values[common].tolist()):
+            if i < after or not places[value]:
+                continue
+            while places[value] and not right.free[places[value][-1] :][:low].all():
+                places[value].pop()
+            if places[value]:
+                j = places[value].pop()
+                left.take(i, low)
+                right.take(j, low)
+                found.append((i, j, low))
+                after = i + low
+            if not places[value]:
+                unused -= 1
+                if not unused:
+                    break
+        longest = low - 1
     return found
 
 

@@ -107,6 +107,18 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total + np.uint64(width))
 
 
+class RunningHash:
+    """Hashes of runs of words, each in time that doesn't grow with the run."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        up, self.down = _POWERS.upto(len(words) + 1)
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(mix(words) * up[: len(words)], out=self.sums[1:])
+
+    def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return (self.sums[starts + width] - self.sums[starts]) * self.down[starts]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes in ascending order."""
     for words in word_hashes(texts):
