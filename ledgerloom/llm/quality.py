@@ -106,12 +106,16 @@ def measured(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def ordered_rules(
     documents: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = 200, readings: int = 50
 ) -> list[Rule]:
-    """The rules by rejections per second, most first, measured on the first ``sample_rows`` documents.
+    """The rules by rejections per second, most first, measured on about ``sample_rows`` documents from all parts of the table.
 
-    Only these texts are read. Each is judged ``readings`` times, so that a rule's time stands out from a job's.
+    Each of these is judged ``readings`` times, so that a rule's time stands out from a job's.
     """
-    texts = documents.select(F.col(text_col).cast("string").alias("text")).take(sample_rows)
-    if not texts or len(rules) < 2:
+    n_rows = documents.count() if len(rules) > 1 else 0
+    if not n_rows:
+        return list(rules)
+    texts = documents.select(F.col(text_col).cast("string").alias("text"))
+    texts = texts.sample(min(1.0, sample_rows / n_rows), seed=0).collect()
+    if not texts:
         return list(rules)
     sample = measured(documents.sparkSession.createDataFrame(texts, "text string")).drop("document").cache()
     again = sample.withColumn("reading", F.explode(F.array_repeat(F.lit(1), readings)))
