@@ -1,7 +1,7 @@
-"""Secrets in whole texts, told apart by how many owners publish them.
+"""Secrets in whole texts, told apart by how many owners and repositories publish them.
 
-Credentials pasted from manuals turn up with many owners; a live one belongs to
-one owner. All candidates of the corpus are therefore counted by their distinct
+Credentials pasted from manuals turn up with many owners, and placeholders of a
+template in many repositories of one owner; a live one belongs to one owner and few repositories. All candidates of the corpus are therefore counted by their distinct
 repositories and owners before the looser kinds of candidates are reported.
 """
 
@@ -28,7 +28,7 @@ CERTAIN = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 
-#: Kinds that are reported only where one owner publishes the value.
+#: Kinds that are reported only where few owners and repositories publish the value.
 OWNED = {
     "github": re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     "slack": re.compile(r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
@@ -84,13 +84,14 @@ def secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_owners: int = 1,
+    most_repositories: int = 5,
 ) -> DataFrame:
     """Per input row its secrets and how widely their values are published.
 
     Returns ``doc_id``, ``certain`` (spans of the kinds in ``CERTAIN``), ``spans``
-    (those and the spans of the kinds in ``OWNED`` whose value at most
-    ``most_owners`` owners publish), ``n_live`` (spans of either sort with so few
-    owners) and ``n_copied`` (spans with more owners: published examples).
+    (those and the spans of the kinds in ``OWNED`` whose value at most ``most_owners``
+    owners publish in at most ``most_repositories`` repositories), ``n_live`` (spans of
+    either sort that are so rare) and ``n_copied`` (all others: published examples).
     Each span has start, end, kind and a hash of its value. A null or empty text
     has none; a null repository or owner counts as one of its own.
     """
@@ -109,7 +110,7 @@ def secrets(
     owners = publishers.groupBy("value").agg(
         F.count_distinct(F.struct("owner")).alias("owners"), F.count("*").alias("repositories")
     )
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (
         each.withColumn("value", F.col("span.value")).join(owners, "value").groupBy("row").agg(
             F.array_sort(F.collect_list(F.when(live | F.col("span.kind").isin(*CERTAIN), F.col("span")))).alias("spans"),

@@ -1,6 +1,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -233,3 +234,21 @@ def test_phrases_equal_comparing_every_place(text):
     assert (got["n_words"], got["n_base"]) == (len(words), len(starts))
     assert (got["first_word"], got["last_word"]) == (min(starts)[0], max(starts)[0]) if starts else (None, None)
     assert got["base_labels"] == ",".join(sorted({label for _, label in starts}))
+
+
+def test_a_long_text_of_equal_words_is_tiled_in_little_memory():
+    tracemalloc.start()
+    found = tiles(np.ones(200_000, np.uint64), np.ones(60, np.uint64), 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 60)]
+    assert peak < 50_000_000
+
+
+def test_a_value_in_many_repositories_of_one_owner_is_an_example(spark):
+    # Made up for the test: neither value is a credential.
+    texts = [(i, f"ghp_{'aB3' * 12} {'ghp_' + 'Zz9' * 12 if i == 0 else ''}", "owner") for i in range(7)]
+    df = secrets(spark.createDataFrame(texts, SCHEMA), F.concat(F.lit("repository"), "doc_id"), F.col("source"))
+    assert {r.doc_id: (len(r.spans), r.n_live, r.n_copied) for r in df.collect()} == {
+        i: (1, 1, 1) if i == 0 else (0, 0, 1) for i in range(7)
+    }
