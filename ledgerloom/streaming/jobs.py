@@ -18,6 +18,7 @@ business dates: a line counts in its header's period whenever it arrives.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,15 +62,29 @@ def drop_replays(stream: DataFrame, key: list[str], replay_window: str | None) -
 
 
 def _batch_writer(outputs: dict[str, callable]):
-    """``foreachBatch`` function writing each output into ``<folder>/batch=<id>``."""
+    """``foreachBatch`` function writing each output into ``<folder>/batch=<id>``.
+
+    For several outputs the batch is stored first and they are read from there, so it is
+    computed once. It is not cached instead: a cached batch whose joins sort their rows
+    can't be planned, as the order may name columns that the batch no longer has.
+    """
+
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
+        for folder, select in outputs.items():
+            select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(outputs) == 1:
+            write_outputs(batch, batch_id)
+            return
+        spark = batch.sparkSession
+        stored = os.path.join(os.path.dirname(next(iter(outputs))), f"batch-{uuid.uuid4().hex}")
+        batch.write.parquet(stored)
         try:
-            for folder, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+            write_outputs(spark.read.schema(batch.schema).parquet(stored), batch_id)
         finally:
-            batch.unpersist()
+            path = spark._jvm.org.apache.hadoop.fs.Path(stored)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     return write
 
