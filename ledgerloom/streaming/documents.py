@@ -1,28 +1,31 @@
 """Journal documents whose headers and lines arrive as two streams, in any order.
 
-Two queries read both streams, each with a checkpoint of its own. One keeps the sums
-and the header of every document, which give its status. The other joins the streams:
-a line waits in the join's state until its header is there, and is posted in that
-batch. Both drop repeated rows by their keys, however far apart they arrive. State
-grows with the documents, so use the RocksDB state store on large ledgers.
+One query reads both streams and keeps a single state row per document: its header data
+and the set of its lines, so that a repeated row changes nothing, however late it comes.
+Every batch stores the documents that it changed. The latest version of a document gives
+its status and, once its header is there, its postings. State grows with the documents,
+so use the RocksDB state store on large ledgers.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import credit_part, debit_part, signed, sum_total, total, valid_dc
-from ledgerloom.operators.journal import DOC_KEY, LINE_KEY
+from ledgerloom.functions.amounts import credit_part, debit_part, signed, total, valid_dc
+from ledgerloom.operators.journal import DOC_KEY
 from ledgerloom.operators.ledger import ACTUAL
 from ledgerloom.plans.common import output_path, tables
 from ledgerloom.sources import schemas
+from ledgerloom.sources.schemas import TOTAL
 from ledgerloom.streaming.jobs import BALANCE_KEY, read_stream, run_available
 
-STATUS = "company string, fiscal_year int, doc_no string, posting_date date, period int, lines bigint, debit decimal(28,2), credit decimal(28,2)"
-BALANCES = "company string, fiscal_year int, account string, period int, amount decimal(28,2)"
+VERSIONS = (
+    "company string, fiscal_year int, doc_no string, posting_date date, period int, "
+    "lines array<struct<line_no: int, account: string, dc: string, amount: decimal(18,2)>>, batch int"
+)
 
 
 def _write_batches(folder: str):
@@ -34,70 +37,67 @@ def _write_batches(folder: str):
     return write
 
 
-def document_sums(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Header data and sums of every document found in either stream, kept up to date."""
-    of_lines = lines.select(*LINE_KEY, "dc", "amount").withColumns(
-        {"posting_date": F.lit(None).cast("date"), "period": F.lit(None).cast("int")}
-    )
-    # A header takes part as a line without a number, so both kinds are told apart and de-duplicated by one key.
-    of_headers = headers.select(*DOC_KEY, "posting_date", "period").withColumns(
-        {"line_no": F.lit(None).cast("int"), "dc": F.lit(None).cast("string"), "amount": F.lit(None).cast("decimal(18,2)")}
-    )
-    return of_lines.unionByName(of_headers).dropDuplicates(LINE_KEY).groupBy(*DOC_KEY).agg(
-        F.max("posting_date").alias("posting_date"), F.max("period").alias("period"),
-        F.count("line_no").alias("lines"),
-        sum_total(debit_part()).alias("debit"), sum_total(credit_part()).alias("credit"),
+def collected_documents(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every document found in either stream with its header data and distinct lines, kept up to date."""
+    of_lines = lines.select(*DOC_KEY, F.struct("line_no", "account", "dc", "amount").alias("line"))
+    of_headers = headers.select(*DOC_KEY, "posting_date", "period")
+    return of_lines.unionByName(of_headers, allowMissingColumns=True).groupBy(*DOC_KEY).agg(
+        F.max("posting_date").alias("posting_date"), F.max("period").alias("period"), F.collect_set("line").alias("lines")
     )
 
 
-def posted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Signed lines with their header's period, each as soon as both have arrived."""
-    header = headers.select(*DOC_KEY, "period").dropDuplicates(DOC_KEY)
-    line = lines.where(valid_dc()).select(*LINE_KEY, "account", signed().alias("amount")).dropDuplicates(LINE_KEY)
-    return line.join(header, DOC_KEY).select(*BALANCE_KEY, "amount")
-
+def latest_documents(versions: DataFrame) -> DataFrame:
+    """The version of each document that the last batch with a change to it stored."""
+    return versions.groupBy(*DOC_KEY).agg(
+        F.max_by(F.struct("posting_date", "period", "lines"), "batch").alias("now")
+    ).select(*DOC_KEY, "now.*")
 
-def run_document_posting(
-    spark: SparkSession, lines_path: str, headers_path: str, out_dir: str, files_per_batch: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Consume what both streams hold now; returns the documents with their status, and the period balances.
 
-    A later run over the same ``out_dir`` goes on where the last one stopped.
-    """
+def document_status(documents: DataFrame) -> DataFrame:
+    """Number of lines, debit, credit and status of each document."""
 
-    def sources() -> tuple[DataFrame, DataFrame]:
-        return (
-            read_stream(spark, lines_path, schemas.JOURNAL_LINES, files_per_batch),
-            read_stream(spark, headers_path, schemas.JOURNAL_HEADERS, files_per_batch),
+    def summed(part) -> Column:
+        return F.aggregate(
+            "lines", F.lit(0).cast(TOTAL),
+            lambda so_far, line: (so_far + F.coalesce(part(line["amount"], line["dc"]), F.lit(0))).cast(TOTAL),
         )
 
-    def folder(*names: str) -> str:
-        return posixpath.join(out_dir, *names)
-
-    sums = document_sums(*sources()).writeStream.outputMode("update").foreachBatch(_write_batches(folder("documents")))
-    run_available(sums, folder("checkpoints", "documents"))
-
-    def write_postings(batch: DataFrame, number: int) -> None:
-        summed = batch.groupBy(*BALANCE_KEY).agg(sum_total(F.col("amount")).alias("amount"))
-        _write_batches(folder("postings"))(summed, number)
-
-    postings = posted_lines(*sources()).writeStream.outputMode("append").foreachBatch(write_postings)
-    run_available(postings, folder("checkpoints", "postings"))
-
-    documents = spark.read.schema(f"{STATUS}, batch int").parquet(folder("documents"))
-    latest = documents.groupBy(*DOC_KEY).agg(
-        F.max_by(F.struct("posting_date", "period", "lines", "debit", "credit"), "batch").alias("now")
-    ).select(*DOC_KEY, "now.*")
     status = (
         F.when(F.col("posting_date").isNull(), "waiting for header")
         .when(F.col("lines") == 0, "waiting for lines")
         .when(F.col("debit") != F.col("credit"), "unbalanced")
         .otherwise("complete")
     )
-    balances = spark.read.schema(BALANCES).parquet(folder("postings")).groupBy(*BALANCE_KEY).agg(
-        total(F.sum("amount")).alias("amount")
+    return documents.select(
+        *DOC_KEY, "posting_date", "period", F.size("lines").cast("bigint").alias("lines"),
+        summed(debit_part).alias("debit"), summed(credit_part).alias("credit"),
+    ).withColumn("status", status)
+
+
+def posted_balances(documents: DataFrame) -> DataFrame:
+    """Period balances of all lines whose header has arrived."""
+    lines = documents.where("posting_date IS NOT NULL OR period IS NOT NULL").select(
+        "company", "fiscal_year", "period", F.inline("lines")
+    )
+    return lines.where(valid_dc()).groupBy(*BALANCE_KEY).agg(total(F.sum(signed())).alias("amount")).withColumn(
+        "record_type", F.lit(ACTUAL)
     )
-    return latest.withColumn("status", status), balances.withColumn("record_type", F.lit(ACTUAL))
+
+
+def run_document_posting(
+    spark: SparkSession, lines_path: str, headers_path: str, out_dir: str, files_per_batch: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Consume what both streams hold now; returns the documents with their status, and the period balances.
+
+    A later run over the same ``out_dir`` goes on where the last one stopped.
+    """
+    lines = read_stream(spark, lines_path, schemas.JOURNAL_LINES, files_per_batch)
+    headers = read_stream(spark, headers_path, schemas.JOURNAL_HEADERS, files_per_batch)
+    versions = posixpath.join(out_dir, "versions")
+    writer = collected_documents(lines, headers).writeStream.outputMode("update").foreachBatch(_write_batches(versions))
+    run_available(writer, posixpath.join(out_dir, "checkpoints", "versions"))
+    documents = latest_documents(spark.read.schema(VERSIONS).parquet(versions))
+    return document_status(documents), posted_balances(documents)
 
 
 def stream_document_posting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,12 @@ def test_late_headers_replays_and_a_restart(spark, tiny_dir, tmp_path):
     expected = posted_balances(t).where(company).select(balances.columns)
     assert rows_of_spark(balances) == rows_of_spark(expected)
     assert posted is not None
+
+
+def test_state_holds_one_row_per_document(spark, tiny_dir, tmp_path):
+    t = tables(spark, tiny_dir)
+    found, _ = documents.run_document_posting(
+        spark, t.path("journal_lines"), t.path("journal_headers"), str(tmp_path)
+    )
+    kept = [spark.read.format("statestore").load(str(path)).count() for path in (tmp_path / "checkpoints").iterdir()]
+    assert kept == [found.count()]
