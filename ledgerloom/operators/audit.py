@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import signed, sum_total, total, valid_dc
-from ledgerloom.operators.journal import DOC_KEY, distinct_headers, distinct_lines
+from ledgerloom.operators.journal import DOC_KEY, distinct_headers, distinct_lines, document_partitions
 
 
 def reversal_check(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -18,14 +18,15 @@ def reversal_check(lines: DataFrame, headers: DataFrame) -> DataFrame:
     the valid one. Lines are summed per document and account before they meet the
     other document, so only sums travel.
     """
-    h = distinct_headers(headers, ["reversal_of", "entered_at"])
+    partitions = document_partitions(lines, headers)
+    h = distinct_headers(headers, ["reversal_of", "entered_at"], partitions)
     reversals = h.where(F.col("reversal_of").isNotNull())
     originals = h.select("company", "fiscal_year", F.col("doc_no").alias("reversal_of")).distinct()
     turn = F.struct("entered_at", "doc_no")
     named = ["company", "fiscal_year", "reversal_of"]
     first = reversals.groupBy(*named).agg(F.min(turn).alias("first"))
 
-    sums = distinct_lines(lines, ["account", "dc", "amount"]).groupBy(*DOC_KEY, "account").agg(
+    sums = distinct_lines(lines, ["account", "dc", "amount"], partitions).groupBy(*DOC_KEY, "account").agg(
         sum_total(signed()).alias("amount")
     )
     pairs = reversals.select(

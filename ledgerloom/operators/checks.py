@@ -22,7 +22,7 @@ from ledgerloom.functions.amounts import (
 )
 from ledgerloom.functions.calendar import fiscal_period_of, fiscal_year_end, fiscal_year_of, period_key
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators.journal import DOC_KEY, distinct_headers
+from ledgerloom.operators.journal import DOC_KEY, by_document, distinct_headers, document_partitions
 
 YEAR_RANGE = (1900, 2999)
 PERIOD_RANGE = (1, 16)
@@ -250,7 +250,8 @@ def ledger_quality_checks(
     """
     known = dims.company_settings(companies).withColumn("_known", F.lit(True))
 
-    line_rows = lines.repartition(*DOC_KEY).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    partitions = document_partitions(lines, headers)
+    line_rows = by_document(lines, partitions).groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
     line_rows = dims.mark_listed_accounts(line_rows.join(known, "company", "left"), companies, accounts, "_in_chart")
     line_docs = line_rows.groupBy(*DOC_KEY).agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -260,7 +261,7 @@ def ledger_quality_checks(
         F.sum(signed()).alias("_signed"),
     )
 
-    header_rows = headers.repartition(*DOC_KEY).groupBy(*headers.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    header_rows = by_document(headers, partitions).groupBy(*headers.columns).agg(F.count(F.lit(1)).alias("_copies"))
     header_docs = (
         header_rows.join(known, "company", "left")
         .groupBy(*DOC_KEY)

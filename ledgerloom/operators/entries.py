@@ -9,12 +9,12 @@ flattening or totalling it is a per-row array operation without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import credit_part, debit_part
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators.journal import DOC_KEY, distinct_headers, distinct_lines
+from ledgerloom.operators.journal import DOC_KEY, distinct_headers, distinct_lines, document_partitions
 from ledgerloom.sources.schemas import MONEY, TOTAL
 
 
@@ -32,11 +32,12 @@ def entries_from_journal(
     postings named by the account's text in the company's chart. A header
     without lines gives an entry with an empty list.
     """
-    h = distinct_headers(headers, ["doc_type", "header_text", "posting_date"]).where(
+    partitions = document_partitions(lines, headers)
+    h = distinct_headers(headers, ["doc_type", "header_text", "posting_date"], partitions).where(
         F.col("doc_type") == doc_type
     )
     h = dims.known_companies(h, companies)
-    l = distinct_lines(lines, ["account", "dc", "amount"])
+    l = distinct_lines(lines, ["account", "dc", "amount"], partitions)
     chart = dims.company_settings(companies, "chart")
     names = dims.account_descriptions(texts, language).withColumnRenamed("description", "name")
     l = l.join(chart, "company").join(names, ["chart", "account"], "left")
@@ -84,29 +85,25 @@ def flatten_entries(entries: DataFrame) -> DataFrame:
 def journal_listing(entries: DataFrame) -> DataFrame:
     """Each entry's postings in order, then its debit and credit total row.
 
-    The totals are folded over the entry's own array, so the listing needs no
-    aggregation across rows.
+    The total is added to the entry's own list before the list is flattened, so the
+    entries are built once and nothing is aggregated across rows.
     """
     zero = F.lit(0).cast(TOTAL)
-    totals = entries.where(F.size("postings") > 0).select(
-        *DOC_KEY,
-        (F.size("postings") + 1).cast("int").alias("posting_no"),
-        F.lit("total").alias("kind"),
-        F.lit(None).cast("string").alias("account"),
-        F.lit("TOTAL").alias("name"),
-        F.aggregate("postings", zero, lambda acc, p: (acc + F.coalesce(p["debit"], zero)).cast(TOTAL)).alias("debit"),
-        F.aggregate("postings", zero, lambda acc, p: (acc + F.coalesce(p["credit"], zero)).cast(TOTAL)).alias("credit"),
-    )
-    postings = flatten_entries(entries).select(
-        *DOC_KEY,
-        "posting_no",
-        F.lit("posting").alias("kind"),
-        "account",
-        "name",
-        F.col("debit").cast(TOTAL).alias("debit"),
-        F.col("credit").cast(TOTAL).alias("credit"),
-    )
-    return postings.unionByName(totals)
+
+    def row(kind: str, account, name, debit, credit) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"), account.alias("account"), name.alias("name"),
+            debit.cast(TOTAL).alias("debit"), credit.cast(TOTAL).alias("credit"),
+        )
+
+    def summed(side: str) -> Column:
+        return F.aggregate("postings", zero, lambda acc, p: (acc + F.coalesce(p[side], zero)).cast(TOTAL))
+
+    postings = F.transform("postings", lambda p: row("posting", p["account"], p["name"], p["debit"], p["credit"]))
+    total = row("total", F.lit(None).cast("string"), F.lit("TOTAL"), summed("debit"), summed("credit"))
+    return entries.where(F.size("postings") > 0).select(
+        *DOC_KEY, F.posexplode(F.concat(postings, F.array(total))).alias("pos", "p")
+    ).select(*DOC_KEY, (F.col("pos") + 1).cast("int").alias("posting_no"), "p.*")
 
 
 def postings_of(entries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from ledgerloom.functions.amounts import credit_part, debit_part, valid_dc
 from ledgerloom.operators import dimensions as dims
-from ledgerloom.operators.journal import DOC_KEY, LINE_KEY, distinct_headers, distinct_lines
+from ledgerloom.operators.journal import DOC_KEY, LINE_KEY, distinct_headers, distinct_lines, document_partitions
 
 LINE_REASONS = ["no header", "unknown company", "unknown account", "invalid dc", "negative amount"]
 
@@ -40,9 +40,10 @@ def mark_lines(
     companies: DataFrame,
     accounts: DataFrame,
     header_cols=("doc_type", "posting_date", "period"),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Lines with their header columns and the first failing check as ``reason``."""
-    h = distinct_headers(headers, list(header_cols)).withColumn("_header", F.lit(True))
+    h = distinct_headers(headers, list(header_cols), partitions).withColumn("_header", F.lit(True))
     known = dims.company_settings(companies).withColumn("_company", F.lit(True))
     marked = lines.join(h, DOC_KEY, "left").join(known, "company", "left")
     marked = dims.mark_listed_accounts(marked, companies, accounts, "_in_chart")
@@ -58,7 +59,10 @@ def validate_journal(
     credits. Lines of a rejected document keep their own reason; the others get
     ``unbalanced document`` when every line passed, else ``invalid document``.
     """
-    marked = mark_lines(distinct_lines(lines), headers, companies, accounts)
+    partitions = document_partitions(lines, headers)
+    marked = mark_lines(
+        distinct_lines(lines, partitions=partitions), headers, companies, accounts, partitions=partitions
+    )
     doc = Window.partitionBy(*DOC_KEY)
     failing = F.count_if(F.col("reason").isNotNull()).over(doc)
     balance = F.sum(debit_part()).over(doc) - F.sum(credit_part()).over(doc)

@@ -51,6 +51,16 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads; 0 for rows that come from none."""
+    spark = df.sparkSession
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name)) for name in df.inputFiles()]
+    if not paths:
+        return 0
+    files = paths[0].getFileSystem(spark._jsc.hadoopConfiguration())
+    return sum(files.getFileStatus(path).getLen() for path in paths)
+
+
 # Size checks already made in this process, by (session, dataset path, limit).
 _SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
 
