@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import leaked_items
 from ledgerloom.llm.jaccard import linked_documents
+from ledgerloom.llm.membership import split_by_keys
 from ledgerloom.llm.mixing import mixed
 from ledgerloom.llm.quality import NOT_SPACE, Rule, ordered_rules, passed, standard_rules
 from ledgerloom.llm.storage import scratch
@@ -39,10 +40,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
         groups = keep(linked_documents(docs), "near_copies")
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     repeated = groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(others, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_anti")
-    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(again).select(docs.columns)
+    # Most documents are neither copies nor repeated; they are not shuffled.
+    alone, open_docs = split_by_keys(docs.where("doc_id IS NOT NULL"), others.unionAll(repeated), "doc_id")
+    left = open_docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.where("doc_id IS NULL").unionAll(alone).unionAll(left.select(docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,10 +25,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
+from ledgerloom.llm.membership import split_by_keys
 from ledgerloom.llm.shingles import mix, shingle_sets
 from ledgerloom.llm.storage import saved, scratch
 
@@ -213,7 +214,7 @@ def linked_documents(
 
 
 def _index_tables(texts: DataFrame, frequencies, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The index entries of shingles that several sets index, and the sets that have such entries."""
+    """The index entries of shingles that several sets index, with their sets' sizes, and the sets that have such entries."""
     spark = texts.sparkSession
     with scratch(spark) as keep:
         index = saved(
@@ -223,8 +224,12 @@ def _index_tables(texts: DataFrame, frequencies, width: int, percent: int) -> tu
             "jaccard",
         )
         entries = index.where("shingle is not null").select("shingle", "set_id", "place")
-        lists = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        shared = keep(entries.join(lists.where("low < high").select("shingle"), "shingle").distinct(), "jaccard")
+        # The index is the largest table here; a window shuffles it once, an aggregate joined to it twice.
+        of_shingle = Window.partitionBy("shingle")
+        several = F.min("set_id").over(of_shingle) < F.max("set_id").over(of_shingle)
+        shared = saved(
+            entries.withColumn("several", several).where("several").select(entries.columns).distinct(), "jaccard"
+        )
         sizes = index.where("shingle is null").groupBy("set_id").agg(
             F.max("size").alias("size"), F.max("classes").alias("classes")
         )
@@ -236,14 +241,14 @@ def _index_tables(texts: DataFrame, frequencies, width: int, percent: int) -> tu
             ),
             "jaccard",
         )
-    return shared, sets
+        postings = keep(shared.join(sets.select("set_id", "size", "own"), "set_id"), "jaccard")
+    return postings, sets
 
 
 def _groups(texts: DataFrame, rows: DataFrame, frequencies, width: int, percent: int) -> DataFrame:
     """Groups ``(node, component)`` of linked shingle sets, for the sets that have links."""
     spark = texts.sparkSession
-    shared, sets = _index_tables(texts, frequencies, width, percent)
-    postings = shared.join(sets.select("set_id", "size", "own"), "set_id")
+    postings, sets = _index_tables(texts, frequencies, width, percent)
 
     leaders = postings.groupBy("shingle").agg(
         F.min(F.struct("own", F.xxhash64("set_id", "shingle").alias("tie"), "set_id", "size", "place")).alias("leader")
@@ -317,14 +322,20 @@ def _verified(texts: DataFrame, rows: DataFrame, pairs: DataFrame, width: int, p
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # The first document with an id stands for its set; documents without one are all read.
     holders = rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    named = texts.join(holders.where("doc_id is not null"), "doc_id", "left_semi")
+    # Texts and whole sets are wide: only the texts that are likely wanted are shuffled.
+    holders = holders.where("doc_id is not null").select("doc_id")
+    _, likely = split_by_keys(texts.where("doc_id is not null"), holders, "doc_id")
+    named = likely.join(holders, "doc_id", "left_semi")
     unnamed = texts.where("doc_id is null")
     sets = saved(
         named.select("text").unionAll(unnamed.select("text")).mapInArrow(
             _whole_sets(width), "set_id long, shingles array<long>"
-        ).dropDuplicates(["set_id"]),
+        ),
         "jaccard",
     )
+    # Only where ids repeat or are missing can a set be there twice.
+    if not sets.groupBy("set_id").count().where("count > 1").isEmpty():
+        sets = saved(sets.dropDuplicates(["set_id"]), "jaccard")
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(sets.toDF("a", "x"), "a")

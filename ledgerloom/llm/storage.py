@@ -47,7 +47,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     if (made := _made.get()) is not None:
         made.append(folder)
     path = posixpath.join(folder, "table")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

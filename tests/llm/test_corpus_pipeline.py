@@ -2,8 +2,10 @@ import os
 
 import pytest
 from corpus import SCHEMA, documents, odd_rows, prose
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, good_documents, mixed_sources, one_of_each_group, run, token_ids, without_benchmark
+from ledgerloom.llm.membership import split_by_keys
 
 
 def benchmark_folder(spark, tmp_path, texts):
@@ -31,6 +33,30 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == documents(spark, rows).columns
 
 
+def test_documents_without_copies_are_not_shuffled(spark):
+    """The sources name the slices in which the documents lie; without a shuffle no slice mixes with another."""
+    rows = [(n, prose(100, n), f"slice {n // 6}") for n in range(24)]
+    rows[11] = (11, rows[10][1] + " more", "slice 1")
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), SCHEMA)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = one_of_each_group(spark, docs, "").select("doc_id", "source", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r.doc_id for r in kept) == [n for n in range(24) if n != 11]
+    assert len({(r.part, r.source) for r in kept}) == len({r.part for r in kept}) == 4
+
+
+def test_keys_are_never_taken_for_absent(spark):
+    rows = spark.range(-3000, 3000).selectExpr("IF(id = 0, NULL, id) AS key", "id AS value")
+    keys = spark.range(-3000, 3000, 7).selectExpr("IF(id = 1, NULL, id) AS key")
+    absent, others = split_by_keys(rows, keys, "key")
+    assert absent.count() + others.count() == 6000 and others.count() < 1200
+    assert absent.join(keys, "key").isEmpty()
+    assert absent.columns == others.columns == rows.columns
+
+
 def test_documents_with_benchmark_items_go(spark, tmp_path):
     item = prose(40, 5).split()
     turned = " ".join([*item[20:], "between", *item[:20]])
